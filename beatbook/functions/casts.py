@@ -32,31 +32,19 @@ def _col(c: Column | str) -> Column:
 def parse_timestamp_text(c: Column | str) -> Column:
     """Read a wall-clock timestamp (no zone) from text, else NULL.
 
-    Surrounding space separators are ignored. A date alone means midnight.
-    The result must be a real calendar date and time of day.
+    Surrounding space separators are ignored and a date alone means
+    midnight. The text must match :data:`TIMESTAMP_PATTERN` exactly; it is
+    then rewritten as ``YYYY-MM-DDTHH:MM:SS.ffffff`` and read by Spark's own
+    cast, which rejects impossible dates and times (Feb 30, hour 24, second 60).
     """
     s = strip_space_separators(_col(c))
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(s, TIMESTAMP_PATTERN, i)
-
-    matched = s.rlike(TIMESTAMP_PATTERN)
-    hour = F.coalesce(F.nullif(part(5), F.lit("")), F.lit("00")).try_cast("int")
-    minute = F.coalesce(F.nullif(part(6), F.lit("")), F.lit("00")).try_cast("int")
-    second = F.coalesce(F.nullif(part(7), F.lit("")), F.lit("00")).try_cast("int")
-    seconds = F.concat(
-        F.lpad(second.cast("string"), 2, "0"), F.lit("."), F.rpad(part(8), 6, "0")
-    ).try_cast("decimal(8,6)")
-    in_range = (hour < 24) & (minute < 60) & (second < 60)
-    ts = F.try_make_timestamp_ntz(
-        years=part(1).try_cast("int"),
-        months=part(3).try_cast("int"),
-        days=part(4).try_cast("int"),
-        hours=hour,
-        mins=minute,
-        secs=seconds,
-    )
-    return F.when(matched & in_range, ts)
+    ok = s.rlike(TIMESTAMP_PATTERN) & ~s.startswith("0000")
+    day = F.translate(F.substring(s, 1, 10), "/", "-")
+    hhmm = F.substring(s, 12, 5)
+    tail = F.substring(s, 17, 20)
+    time = F.when(tail.startswith("."), F.concat(hhmm, F.lit(":00"), tail)).otherwise(F.concat(hhmm, tail))
+    text = F.when(F.length(s) == 10, day).otherwise(F.concat(day, F.lit("T"), time))
+    return F.when(ok, text.try_cast("timestamp_ntz"))
 
 
 def parse_utc_text(c: Column | str) -> Column:
@@ -67,18 +55,8 @@ def parse_utc_text(c: Column | str) -> Column:
 def parse_iso_date(c: Column | str) -> Column:
     """Read text that is exactly ``YYYY-MM-DD`` as a real date, else NULL."""
     s = _col(c)
-    pattern = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
-    return F.when(
-        s.rlike(pattern),
-        F.try_make_timestamp_ntz(
-            years=F.regexp_extract(s, pattern, 1).try_cast("int"),
-            months=F.regexp_extract(s, pattern, 2).try_cast("int"),
-            days=F.regexp_extract(s, pattern, 3).try_cast("int"),
-            hours=F.lit(0),
-            mins=F.lit(0),
-            secs=F.lit(0),
-        ).cast("date"),
-    )
+    ok = s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & ~s.startswith("0000")
+    return F.when(ok, s.try_cast("date"))
 
 
 def parse_decimal_text(c: Column | str) -> Column:

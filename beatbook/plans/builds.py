@@ -53,17 +53,17 @@ def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Location dimension, rebuilt: distinct (ward, precinct, district) with a key."""
-    return IncidentWarehouse(spark, data_dir).dim_location
+    return IncidentWarehouse(spark, data_dir).build("dim_location")
 
 
 def build_dim_offense(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offense dimension, rebuilt: distinct (category, description) with a key."""
-    return IncidentWarehouse(spark, data_dir).dim_offense
+    return IncidentWarehouse(spark, data_dir).build("dim_offense")
 
 
 def build_fct_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full build of the incident fact, replacing the stored table."""
-    return IncidentWarehouse(spark, data_dir).fact
+    return IncidentWarehouse(spark, data_dir).build("fct_incidents")
 
 
 def surrogate_key_custom(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,7 +264,7 @@ def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     from beatbook.sources.warehouse_io import parquet_export
 
     wh = IncidentWarehouse(spark, data_dir)
-    raw = wh.raw
+    raw = wh.build("raw_incidents")
     export = parquet_export(raw, wh.path("export/raw_incidents"))
     layers = [("raw", raw), ("stg_incidents", wh.staged), ("fct_incidents", wh.fact), ("export", export)]
     counts = None

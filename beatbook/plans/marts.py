@@ -1,11 +1,13 @@
 """Building and publishing the incident marts for one landed data folder.
 
 :class:`IncidentWarehouse` reads ``incident_feed`` and ``pull_log`` from a
-folder of landed tables and writes the relations it builds under a root
-folder (by default a fresh folder below the session's checkpoint directory).
-Written tables are read back, so later joins see their real size: the
-planner broadcasts the small dimensions on its own size check and the
-lineage of each relation is cut at its table.
+folder of landed tables. ``table(name)`` gives a relation for queries:
+staging is checkpointed once (its lineage holds the source-state shuffle and
+every relation reads it), the two derived dimensions are checkpointed (they
+are small and joined often), and the fact and calendar stay lazy
+projections. ``publish(name, df)`` writes a table under the warehouse root
+(by default a fresh folder below the session's checkpoint directory) and
+reads it back; the build jobs use it where a table must be replaced.
 """
 
 from __future__ import annotations
@@ -61,19 +63,23 @@ class IncidentWarehouse:
         return out
 
     def table(self, name: str) -> DataFrame:
-        """A published table, building it (and what it reads) on first use."""
+        """A relation of the warehouse, built (with what it reads) on first use."""
         if name not in self._published:
             builders = {
                 "raw_incidents": lambda: self.state(),
-                "stg_incidents": lambda: models.stage_incidents(self.table("raw_incidents")),
+                "stg_incidents": lambda: models.stage_incidents(self.state()).checkpoint(eager=True),
                 "dim_date": lambda: calendar(self.spark),
-                "dim_location": lambda: models.dim_location(self.table("stg_incidents")),
-                "dim_offense": lambda: models.dim_offense(self.table("stg_incidents")),
+                "dim_location": lambda: models.dim_location(self.table("stg_incidents")).checkpoint(eager=True),
+                "dim_offense": lambda: models.dim_offense(self.table("stg_incidents")).checkpoint(eager=True),
                 "fct_incidents": lambda: models.fact_rows(self.table("stg_incidents")),
             }
-            self.publish(name, builders[name]())
+            self._published[name] = builders[name]()
         return self._published[name]
 
+    def build(self, name: str) -> DataFrame:
+        """Rebuild table ``name`` under the warehouse root and return it read back."""
+        return self.publish(name, self.table(name))
+
     @property
     def raw(self) -> DataFrame:
         return self.table("raw_incidents")

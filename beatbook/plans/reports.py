@@ -19,7 +19,7 @@ from beatbook.operators.analytics import (
     column_averages as _column_averages,
 )
 from beatbook.operators.analytics import pivot_counts, rolling_sum_by_day, top_n
-from beatbook.operators.dimensional import date_spine_from, star_join
+from beatbook.operators.dimensional import bounded_broadcast, date_spine_from, star_join
 from beatbook.plans.marts import IncidentWarehouse
 from beatbook.plans.models import stage_incidents
 from beatbook.sources.feed import RECORD_COLUMNS
@@ -29,9 +29,13 @@ YEARS = list(range(2019, 2026))
 LAST_LOAD_DAY = dt.date(2025, 12, 29)
 
 
+# Dimensions are broadcast only when their row count is within this bound.
+DIMENSION_BROADCAST_ROWS = 5_000_000
+
+
 def _star(wh: IncidentWarehouse, *dims: str) -> DataFrame:
     keys = {"dim_date": "date_key", "dim_location": "location_key", "dim_offense": "offense_key"}
-    return star_join(wh.fact, [(wh.table(d), keys[d]) for d in dims])
+    return star_join(wh.fact, [(bounded_broadcast(wh.table(d), DIMENSION_BROADCAST_ROWS), keys[d]) for d in dims])
 
 
 def incidents_by_year_category(spark: SparkSession, data_dir: str, first_year: int = 2022,

@@ -29,7 +29,7 @@ p AS (
 ),
 q AS (
   SELECT p.*,
-    CASE WHEN ts_ok
+    CASE WHEN ts_ok AND g.y <> '0000'
           AND coalesce(nullif(g.hh, ''), '00')::int < 24
           AND coalesce(nullif(g.mi, ''), '00')::int < 60
           AND coalesce(nullif(g.ss, ''), '00')::int < 60
