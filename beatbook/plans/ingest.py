@@ -210,3 +210,34 @@ def tolerant_load(spark: SparkSession, data_dir: str) -> DataFrame:
     table = wh.publish("typed_incidents", out)
     wh.publish("typed_incidents_skipped", rejected.agg(F.count(F.lit(1)).alias("skipped_rows")))
     return table
+
+
+def live_api_scan(spark: SparkSession, data_dir: str, fail_every: int = 3) -> DataFrame:
+    """Drain the paged endpoint in parallel, one partition per page, with retries.
+
+    Each complete download run recorded in ``api_pages`` is served as an
+    endpoint (its first request for every ``fail_every``-th page fails, so
+    the scan must retry); the scan counts, plans one partition per page,
+    fetches in ``:id`` order on the executors and keeps the newest version
+    of every source row.
+    """
+    from beatbook.sources.paged_api import latest_by_id, read_paged_api
+
+    pages = read_table(spark, data_dir, "api_pages")
+    outcomes = extract_outcomes(counted_pages(pages))
+    limits = pages.groupBy("extract_id").agg(F.max("page_limit").alias("page_limit"))
+    runs = outcomes.where("complete").join(limits, "extract_id").select("extract_id", "page_limit").collect()
+    path = f"{data_dir.rstrip('/')}/api_pages.parquet"
+    out = None
+    for r in sorted(runs):
+        recs = read_paged_api(
+            spark, "beatbook.sources.paged_api:RecordedEndpoint",
+            {"pages_path": path, "extract_id": r["extract_id"], "fail_every": fail_every},
+            page_limit=r["page_limit"],
+        )
+        part = latest_by_id(recs).select(F.lit(r["extract_id"]).cast("bigint").alias("extract_id"),
+                                         *jr.RECORD_FIELDS)
+        out = part if out is None else out.unionByName(part)
+    if out is None:
+        return spark.createDataFrame([], "extract_id bigint, " + ", ".join(f"`{c}` string" for c in jr.RECORD_FIELDS))
+    return out

@@ -86,3 +86,10 @@ def test_page_audit_on_landed_pages(spark, sf001):
     assert bad.count() == 0
     total = ingest.ingest_paged_api(spark, sf001).count()
     assert total == audit.where("outcome = 'complete'").agg(F.sum("records")).first()[0]
+
+
+def test_parallel_paged_scan_equals_recorded_extracts(spark, sf001):
+    scanned = ingest.live_api_scan(spark, sf001)
+    want = ingest.ingest_paged_api(spark, sf001)
+    key = ["extract_id", "sys_id", "sys_updated_at", "incident_number", "latitude", "offense_date"]
+    assert sorted(scanned.select(*key).collect()) == sorted(want.select(*key).collect())
