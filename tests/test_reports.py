@@ -49,3 +49,19 @@ def test_approximate_reports_are_within_bounds(spark, sf001):
             rank = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(vals) if v == got]
             assert ranks and min(abs(x - rank) for x in ranks) <= 0.01 * n + 1
+
+
+BUILD_NAMES = [
+    "raw_full_reload", "stage_incidents", "build_dim_location", "build_dim_offense", "build_fct_incidents",
+    "surrogate_key_custom", "null_safe_lookup", "sequential_key", "reclassify_offenses", "check_accepted_values",
+    "duplicate_incident_report", "source_freshness", "load_volume_report",
+]
+HISTORY_NAMES = ["snapshot_offense_categories", "scd2_current", "scd2_as_of", "scd2_history", "scd2_timestamp"]
+
+
+@pytest.mark.parametrize("name", BUILD_NAMES + HISTORY_NAMES)
+def test_job_matches_sql_on_sf001(spark, sf001, name):
+    from beatbook.plans import builds, builds_sql, history
+
+    module = history if name in HISTORY_NAMES else builds
+    assert_same(getattr(module, name)(spark, sf001), duck(sf001), getattr(builds_sql, name.upper()))
