@@ -52,9 +52,10 @@ def not_future_violations(df: DataFrame, col: str, as_of: dt.date | Column | Non
 class Check:
     """One check on one relation.
 
-    ``kind``: ``not_null``, ``unique``, ``relationships``, ``accepted_values``
-    or ``not_future``; ``args`` holds the parent relation and key, the value
-    list, or the ``as_of`` date.
+    ``kind``: ``not_null``, ``unique``, ``relationships``, ``accepted_values``,
+    ``not_future`` or ``custom``; ``args`` holds the parent relation and key,
+    the value list, the ``as_of`` date, or (``custom``) a ``query`` function
+    from the relation to its failing rows.
     """
 
     kind: str
@@ -100,6 +101,8 @@ def failure_counts(relations: dict[str, DataFrame], checks: Sequence[Check]) ->
         elif c.kind == "relationships":
             v = relationship_violations(relations[c.relation], c.column,
                                         relations[c.args["to"]], c.args["field"])
+        elif c.kind == "custom":
+            v = c.args["query"](relations[c.relation])
         else:
             continue
         parts.append(v.agg(F.count(F.lit(1)).alias("failures")).select(

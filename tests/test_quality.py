@@ -45,3 +45,27 @@ def test_keys_and_lookup_laws(spark, sf0001):
     seq = builds.sequential_key(spark, sf0001)
     n = seq.count()
     assert sorted(r[0] for r in seq.select("offense_seq").collect()) == list(range(1, n + 1))
+
+
+def test_custom_check_and_warn_severity(spark):
+    df = spark.createDataFrame([(1,), (5,), (9,)], "v int")
+    checks = [
+        q.Check("custom", "t", "v", args={"query": lambda d: d.where("v > 4")}),
+        q.Check("not_null", "t", "v", severity="warn"),
+        q.Check("accepted_values", "t", "v", severity="warn", args={"values": [1, 5]}),
+    ]
+    rep = {r["check_name"]: (r["failures"], r["status"]) for r in q.check_report(spark, {"t": df}, checks).collect()}
+    assert rep == {"custom_t_v": (2, "fail"), "not_null_t_v": (0, "pass"), "accepted_values_t_v": (1, "warn")}
+
+
+def test_csv_seed_round_trip(spark):
+    from beatbook.operators.dimensional import calendar
+    from beatbook.session import scratch_path
+    from beatbook.sources.warehouse_io import csv_seed_load
+
+    cal = calendar(spark, "2024-01-01", "2024-03-31")
+    path = scratch_path(spark, "seed")
+    cal.write.option("header", "true").csv(path)
+    back = csv_seed_load(spark, path, cal.schema)
+    assert sorted(back.collect()) == sorted(cal.collect())
+    assert csv_seed_load(spark, path).count() == 91
