@@ -1,0 +1,134 @@
+"""A fact table kept current in place, one load at a time, partition by partition.
+
+:class:`MonthlyFactTable` stores the fact partitioned by offense month and
+the staged versions of every source row partitioned the same way. Applying
+a load reads only what the run needs:
+
+* the mark: the ``offense_datetime`` column of months up to the load's time;
+* the batch: staged versions of the months at or after the cutoff, checked
+  against the newest load of each candidate row (two narrow columns);
+* the months to rewrite: those of the batch and those where the batch's
+  incidents sit now (two narrow columns of the fact).
+
+Only those months are rewritten, with dynamic partition overwrite; a month
+left without rows is removed. The work of a run therefore follows the size
+of the recent data, not of the whole history. Each run's cutoff is recorded
+before the fact is written, so a run repeated after a crash takes the same
+batch and rewrites the same months.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from beatbook.operators import incremental as inc
+
+MONTH = "offense_month"
+
+
+def month_of(ts) -> int:
+    return ts.year * 100 + ts.month
+
+
+class MonthlyFactTable:
+    """Fact and staged versions stored by offense month under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str, columns: list[str], key: str = "incident_id",
+                 ts_col: str = "offense_datetime", lookback: dt.timedelta = inc.DEFAULT_LOOKBACK):
+        self.spark = spark
+        self.fact_path = f"{root}/fact"
+        self.versions_path = f"{root}/versions"
+        self.runs_path = f"{root}/runs"
+        self.columns = list(columns)
+        self.key = key
+        self.ts = ts_col
+        self.lookback = lookback
+
+    # -------------------------------------------------------------- storage
+    def _read(self, path: str) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(path)
+        except Exception:
+            return None
+
+    def fact(self) -> DataFrame | None:
+        return self._read(self.fact_path)
+
+    def land_versions(self, rows: DataFrame, pull_id: int) -> None:
+        """Store one load's staged fact rows (with ``sys_id``, month) under its pull id.
+
+        Landing the same load again replaces its rows, so a replayed
+        micro-batch does not duplicate them.
+        """
+        (rows.withColumn("pull_id", F.lit(pull_id).cast("bigint")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("pull_id", MONTH).parquet(self.versions_path))
+
+    def _recorded_cutoff(self, pull_id: int) -> dt.datetime | None:
+        runs = self._read(self.runs_path)
+        if runs is None:
+            return None
+        row = runs.where(F.col("pull_id") == pull_id).first()
+        return row["cutoff"] if row else None
+
+    def _record_cutoff(self, pull_id: int, cutoff: dt.datetime) -> None:
+        self.spark.createDataFrame([(pull_id, cutoff)], "pull_id bigint, cutoff timestamp_ntz").write.mode(
+            "append").parquet(self.runs_path)
+
+    # -------------------------------------------------------------- one run
+    def full_build(self, pull_id: int) -> None:
+        """Build the fact from the newest version of every row up to ``pull_id``."""
+        v = self._read(self.versions_path).where(F.col("pull_id") <= pull_id)
+        newest = v.groupBy("sys_id").agg(F.max("pull_id").alias("pull_id"))
+        rows = v.join(newest, ["sys_id", "pull_id"]).dropDuplicates(["sys_id"])
+        rows.select(*self.columns, MONTH).write.mode("overwrite").partitionBy(MONTH).parquet(self.fact_path)
+
+    def apply_load(self, pull_id: int, pulled_at: dt.datetime) -> str:
+        """Apply one completed load; returns ``'full'``, ``'ok'``, ``'failed'`` or ``'empty'``."""
+        fact = self.fact()
+        if fact is None:
+            self.full_build(pull_id)
+            return "full"
+        cutoff = self._recorded_cutoff(pull_id)
+        if cutoff is None:
+            upto_month = month_of(pulled_at)
+            mark = fact.where((F.col(MONTH) <= upto_month) & (F.col(self.ts) <= F.lit(pulled_at))).agg(
+                F.max(self.ts)).first()[0]
+            cutoff = (mark or inc.FLOOR_MARK) - self.lookback
+            self._record_cutoff(pull_id, cutoff)
+        v = self._read(self.versions_path).where(F.col("pull_id") <= pull_id)
+        recent = v.where((F.col(MONTH) >= month_of(cutoff)) & (F.col(self.ts) >= F.lit(cutoff)))
+        candidates = recent.select("sys_id").distinct()
+        newest = v.select("sys_id", "pull_id").join(candidates, "sys_id", "left_semi").groupBy("sys_id").agg(
+            F.max("pull_id").alias("pull_id"))
+        batch = recent.join(newest, ["sys_id", "pull_id"]).dropDuplicates(["sys_id"]).where(
+            F.col(self.key).isNotNull()).select(*self.columns, MONTH).checkpoint(eager=True)
+        if not batch.groupBy(self.key).count().where(F.col("count") > 1).isEmpty():
+            return "failed"
+        ids = batch.select(self.key).distinct()
+        moved = fact.select(self.key, MONTH).join(ids, self.key, "left_semi").select(MONTH)
+        months = sorted({r[0] for r in batch.select(MONTH).union(moved).distinct().collect()},
+                        key=lambda m: (m is None, m))
+        if not months:
+            return "empty"
+        in_months = F.col(MONTH).isin([m for m in months if m is not None])
+        if None in months:
+            in_months = in_months | F.col(MONTH).isNull()
+        kept = fact.where(in_months).join(ids, self.key, "left_anti").select(*self.columns, MONTH)
+        rewrite = kept.unionByName(batch).checkpoint(eager=True)
+        filled = {r[0] for r in rewrite.select(MONTH).distinct().collect()}
+        (rewrite.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(MONTH).parquet(self.fact_path))
+        for m in months:
+            if m not in filled:
+                self._drop_month(m)
+        return "ok"
+
+    def _drop_month(self, month: int | None) -> None:
+        """Remove a month this table wrote that no longer holds any row."""
+        name = "__HIVE_DEFAULT_PARTITION__" if month is None else str(month)
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.fact_path}/{MONTH}={name}")
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

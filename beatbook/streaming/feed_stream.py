@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from beatbook.functions.casts import parse_timestamp_text
-from beatbook.operators import incremental as inc
+from beatbook.operators.fact_table import MonthlyFactTable
 from beatbook.plans import models
 from beatbook.session import read_table, scratch_path
 from beatbook.sources.feed import STATE_COLUMNS, latest_versions
@@ -95,42 +95,27 @@ class FactStreamHandler:
 
     Loads land one file each in pull order and the stream takes one file per
     trigger, so micro-batch ``i`` is the ``i``-th landed load (``order``);
-    a load with no rows still gets its run. Each load's rows are appended to
-    a versions table; the run's source state is the latest version of every
-    row. The cutoff and the duplicate check are part of the write's plan, so
-    a run costs two jobs: the append and the new fact version.
+    a load with no rows still gets its run. The load's rows are staged and
+    stored by offense month, then applied to the month-partitioned fact in
+    place (:class:`~beatbook.operators.fact_table.MonthlyFactTable`), so a
+    weekly run rewrites only the months it touches.
     """
 
     def __init__(self, spark: SparkSession, pull_log: DataFrame, root: str, order: list[int]):
         self.spark = spark
         self.order = order
         self.status = {r["pull_id"]: (r["status"], r["pulled_at"]) for r in pull_log.collect()}
-        self.versions = f"{root}/raw_versions"
-        self.fact = Snapshots(spark, f"{root}/fct_incidents")
+        self.table = MonthlyFactTable(spark, f"{root}/fct_incidents", models.FACT_COLUMNS)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         pull = self.order[batch_id] if batch_id < len(self.order) else None
         if pull is None or self.status.get(pull, ("unknown",))[0] != "ok":
             return
-        pulled_at = self.status[pull][1]
-        rows = batch.select(*STATE_COLUMNS)
-        rows.write.mode("overwrite").parquet(f"{self.versions}/pull_id={pull}")
-        landed = self.spark.read.parquet(self.versions).where(F.col("pull_id") <= pull)
-        state = latest_versions(landed.select(*STATE_COLUMNS)).select(*STATE_COLUMNS)
-        facts = models.fact_rows(models.stage_incidents(state))
-        prev = self.fact.latest_before(batch_id)
-        if prev is None:
-            self.fact.write(batch_id, facts)
-            return
-        fact = self.spark.read.parquet(prev)
-        cutoff = inc.high_water_mark(fact, "offense_datetime", upper=pulled_at)
-        run = facts.crossJoin(F.broadcast(cutoff)).where(
-            (F.col("offense_datetime") >= F.col("cutoff")) & F.col("incident_id").isNotNull()
-        ).drop("cutoff")
-        dup = run.groupBy("incident_id").count().where(F.col("count") > 1).agg(
-            (F.count(F.lit(1)) > 0).alias("_dup"))
-        run = run.crossJoin(F.broadcast(dup)).where(~F.col("_dup")).drop("_dup")
-        self.fact.write(batch_id, inc.upsert_by_key(fact, run, ["incident_id"], check=False))
+        rows = batch.select(*STATE_COLUMNS).dropDuplicates(["sys_id"])
+        staged = models.fact_rows(models.stage_incidents(rows, extra=["sys_id"]), extra=["sys_id"])
+        staged = staged.withColumn("offense_month", F.floor(F.col("date_key") / 100).cast("int"))
+        self.table.land_versions(staged, pull)
+        self.table.apply_load(pull, self.status[pull][1])
 
 
 class DailyCountStreamHandler:
@@ -206,7 +191,7 @@ def stream_fct_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     handler = FactStreamHandler(spark, pull_log, root, order)
     run_stream(read_loads(spark, f"{root}/landing", feed.schema), handler, f"{root}/_checkpoint",
                "fct_incidents_stream")
-    return handler.fact.current(len(order) - 1)
+    return handler.table.fact().select(*models.FACT_COLUMNS)
 
 
 def stream_daily_counts(spark: SparkSession, data_dir: str, files_per_batch: int = 16) -> DataFrame:

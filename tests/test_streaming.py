@@ -20,7 +20,7 @@ def test_fact_stream_equals_replay_for_first_loads(spark, sf0001):
     order = fs.land_loads(spark, feed, log, f"{root}/landing")
     handler = fs.FactStreamHandler(spark, log, root, order)
     fs.run_stream(fs.read_loads(spark, f"{root}/landing", feed.schema), handler, f"{root}/_ck", "t_fact")
-    got = handler.fact.current(len(order) - 1)
+    got = handler.table.fact()
     want = loads.replay(wh, upto_pull=upto).table
     assert rows_of_spark(got.select(*loads.FACT)) == rows_of_spark(want)
 
