@@ -46,6 +46,7 @@ class MonthlyFactTable:
         self.key = key
         self.ts = ts_col
         self.lookback = lookback
+        self._cutoffs: dict[int, dt.datetime] | None = None
 
     # -------------------------------------------------------------- storage
     def _read(self, path: str) -> DataFrame | None:
@@ -67,15 +68,15 @@ class MonthlyFactTable:
          .option("partitionOverwriteMode", "dynamic").partitionBy("pull_id", MONTH).parquet(self.versions_path))
 
     def _recorded_cutoff(self, pull_id: int) -> dt.datetime | None:
-        runs = self._read(self.runs_path)
-        if runs is None:
-            return None
-        row = runs.where(F.col("pull_id") == pull_id).first()
-        return row["cutoff"] if row else None
+        if self._cutoffs is None:
+            runs = self._read(self.runs_path)
+            self._cutoffs = {r["pull_id"]: r["cutoff"] for r in runs.collect()} if runs is not None else {}
+        return self._cutoffs.get(pull_id)
 
     def _record_cutoff(self, pull_id: int, cutoff: dt.datetime) -> None:
         self.spark.createDataFrame([(pull_id, cutoff)], "pull_id bigint, cutoff timestamp_ntz").write.mode(
             "append").parquet(self.runs_path)
+        self._cutoffs[pull_id] = cutoff
 
     # -------------------------------------------------------------- one run
     def full_build(self, pull_id: int) -> None:
@@ -105,12 +106,17 @@ class MonthlyFactTable:
             F.max("pull_id").alias("pull_id"))
         batch = recent.join(newest, ["sys_id", "pull_id"]).dropDuplicates(["sys_id"]).where(
             F.col(self.key).isNotNull()).select(*self.columns, MONTH).checkpoint(eager=True)
-        if not batch.groupBy(self.key).count().where(F.col("count") > 1).isEmpty():
+        stats = batch.agg(
+            (F.count(F.lit(1)) - F.countDistinct(self.key)).alias("repeats"),
+            F.collect_set(F.coalesce(F.col(MONTH).cast("string"), F.lit(""))).alias("months"),
+        ).first()
+        if stats["repeats"] > 0:
             return "failed"
+        batch_months = {int(m) if m else None for m in stats["months"]}
         ids = batch.select(self.key).distinct()
-        moved = fact.select(self.key, MONTH).join(ids, self.key, "left_semi").select(MONTH)
-        months = sorted({r[0] for r in batch.select(MONTH).union(moved).distinct().collect()},
-                        key=lambda m: (m is None, m))
+        moved = fact.select(self.key, MONTH).join(ids, self.key, "left_semi").select(MONTH).distinct()
+        moved_months = {r[0] for r in moved.collect()}
+        months = sorted(batch_months | moved_months, key=lambda m: (m is None, m))
         if not months:
             return "empty"
         in_months = F.col(MONTH).isin([m for m in months if m is not None])
@@ -118,12 +124,15 @@ class MonthlyFactTable:
             in_months = in_months | F.col(MONTH).isNull()
         kept = fact.where(in_months).join(ids, self.key, "left_anti").select(*self.columns, MONTH)
         rewrite = kept.unionByName(batch).checkpoint(eager=True)
-        filled = {r[0] for r in rewrite.select(MONTH).distinct().collect()}
+        emptied = set()
+        only_moved = moved_months - batch_months
+        if only_moved:
+            filled = {r[0] for r in kept.select(MONTH).distinct().collect()}
+            emptied = only_moved - filled
         (rewrite.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(MONTH).parquet(self.fact_path))
-        for m in months:
-            if m not in filled:
-                self._drop_month(m)
+        for m in emptied:
+            self._drop_month(m)
         return "ok"
 
     def _drop_month(self, month: int | None) -> None:
