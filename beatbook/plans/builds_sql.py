@@ -107,8 +107,9 @@ WITH runs AS (
 ),
 src AS (SELECT * FROM runs WHERE d IS NOT NULL),
 bad AS (SELECT run_id FROM src GROUP BY run_id, d HAVING count(*) > 1),
-ok AS (SELECT * FROM src WHERE run_id NOT IN (SELECT run_id FROM bad)),
-seq AS (SELECT *, lag(run_id) OVER w AS prev_run, lag(c) OVER w AS prev_c FROM ok WINDOW w AS (PARTITION BY d ORDER BY run_id)),
+good_runs AS (SELECT * FROM src WHERE run_id NOT IN (SELECT run_id FROM bad)),
+seq AS (SELECT *, lag(run_id) OVER w AS prev_run, lag(c) OVER w AS prev_c FROM good_runs
+        WINDOW w AS (PARTITION BY d ORDER BY run_id)),
 starts AS (SELECT d, c, run_ts AS valid_from FROM seq WHERE prev_run IS NULL OR c IS DISTINCT FROM prev_c),
 hist AS (
   SELECT d AS offense_description, c AS offense_category,
@@ -151,3 +152,22 @@ SELECT sys_id, incident_number, offense_category, offense_description,
   lead(updated) OVER (PARTITION BY sys_id ORDER BY updated) AS valid_to
 FROM starts
 """
+
+SCD2_ASOF_JOIN = STAGED_CTES.rstrip() + ", " + _CATEGORY_HISTORY.strip()[len("WITH "):] + """
+SELECT s.incident_id, s.offense_description, s.offense_datetime, h.offense_category AS category_then,
+       s.offense_category AS category_now
+FROM staged s LEFT JOIN hist h
+  ON s.offense_description = h.offense_description AND h.valid_from <= s.offense_datetime
+ AND (h.valid_to IS NULL OR h.valid_to > s.offense_datetime)
+"""
+
+RECLASSIFICATION_IMPACT = STAGED_CTES.rstrip() + ", " + _CATEGORY_HISTORY.strip()[len("WITH "):] + """
+, per AS (SELECT offense_description, CAST(count(*) AS INTEGER) AS versions,
+                 max(offense_category) FILTER (WHERE valid_to IS NULL) AS current_category
+          FROM hist GROUP BY 1 HAVING count(*) > 1)
+SELECT p.offense_description, p.versions, p.current_category,
+  count(s.offense_description) AS incidents,
+  count(*) FILTER (WHERE s.offense_description IS NOT NULL AND s.offense_category IS DISTINCT FROM p.current_category) AS stale_incidents
+FROM per p LEFT JOIN staged s ON s.offense_description = p.offense_description
+GROUP BY 1, 2, 3
+"""

@@ -56,7 +56,8 @@ BUILD_NAMES = [
     "surrogate_key_custom", "null_safe_lookup", "sequential_key", "reclassify_offenses", "check_accepted_values",
     "duplicate_incident_report", "source_freshness", "load_volume_report",
 ]
-HISTORY_NAMES = ["snapshot_offense_categories", "scd2_current", "scd2_as_of", "scd2_history", "scd2_timestamp"]
+HISTORY_NAMES = ["snapshot_offense_categories", "scd2_current", "scd2_as_of", "scd2_history", "scd2_timestamp",
+                 "scd2_asof_join", "reclassification_impact"]
 
 
 @pytest.mark.parametrize("name", BUILD_NAMES + HISTORY_NAMES)
