@@ -31,12 +31,14 @@ CHECK_AS_OF = dt.date(2025, 12, 29)
 
 
 def raw_full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the raw table with the source state after the last ok load."""
+    """Replace the raw table with the source state after the last ok load.
+
+    The reload writes once and reports the loaded row count; an empty source
+    keeps the previous table. The table as loaded is returned.
+    """
     wh = IncidentWarehouse(spark, data_dir)
-    loaded = _raw_full_reload(spark, wh.state(), wh.path("raw_incidents"))
-    out = spark.read.parquet(wh.path("raw_incidents"))
-    assert loaded == 0 or loaded > 0
-    return out
+    _raw_full_reload(spark, wh.state(), wh.path("raw_incidents"))
+    return spark.read.parquet(wh.path("raw_incidents"))
 
 
 def stage_incidents(spark: SparkSession, data_dir: str) -> DataFrame:

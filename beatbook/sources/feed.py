@@ -7,7 +7,7 @@ source row (``sys_id``) among completed loads up to it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # The eleven columns the source sends for every record, in landing order.
@@ -49,15 +49,13 @@ def ok_feed(feed: DataFrame, pull_log: DataFrame, upto_pull: int | None = None)
 def latest_versions(rows: DataFrame, key: str = "sys_id", order: str = "pull_id") -> DataFrame:
     """One row per ``key``: the row with the greatest ``order`` value.
 
-    Uses ``max_by`` in a hash aggregate, so copies collapse map-side and no
-    per-key sort is needed; copies inside one load are identical, so a tie on
-    ``order`` cannot change the result.
+    A ``row_number`` window: one shuffle by key and one sort inside each
+    partition. A key's group holds at most one row per load (plus copies), so
+    no group can grow with the data; copies inside one load are identical,
+    so a tie on ``order`` cannot change the result.
     """
-    cols = [c for c in rows.columns if c != key]
-    picked = rows.groupBy(key).agg(
-        F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(order)).alias("_v")
-    )
-    return picked.select(*[F.col("_v." + c).alias(c) if c != key else F.col(key) for c in rows.columns])
+    w = Window.partitionBy(key).orderBy(F.col(order).desc())
+    return rows.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def source_state(feed: DataFrame, pull_log: DataFrame, upto_pull: int | None = None) -> DataFrame:

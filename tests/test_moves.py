@@ -88,3 +88,15 @@ def test_append_new_columns_laws(spark, sf0001):
     assert touched.count() > 0
     assert touched.where("incident_id is null").count() == 0
     assert touched.groupBy("incident_id").count().where("count > 1").count() == 0
+
+
+def test_raw_reload_keeps_old_table_on_empty_input(spark, sf0001):
+    from beatbook.session import scratch_path
+    from beatbook.sources.feed import raw_full_reload
+
+    wh = IncidentWarehouse(spark, sf0001)
+    path = scratch_path(spark, "raw_reload")
+    n = raw_full_reload(spark, wh.state(), path)
+    assert n == wh.state().count() > 0
+    assert raw_full_reload(spark, wh.state().limit(0), path) == 0
+    assert spark.read.parquet(path).count() == n
