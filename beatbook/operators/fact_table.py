@@ -59,13 +59,13 @@ class MonthlyFactTable:
         return self._read(self.fact_path)
 
     def land_versions(self, rows: DataFrame, pull_id: int) -> None:
-        """Store one load's staged fact rows (with ``sys_id``, month) under its pull id.
+        """Append one load's staged fact rows (with ``sys_id`` and month), stamped with its pull id.
 
-        Landing the same load again replaces its rows, so a replayed
-        micro-batch does not duplicate them.
+        Landing a load twice (a replayed micro-batch) only adds identical
+        copies, which every read drops, so the result does not change.
         """
-        (rows.withColumn("pull_id", F.lit(pull_id).cast("bigint")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("pull_id", MONTH).parquet(self.versions_path))
+        (rows.withColumn("pull_id", F.lit(pull_id).cast("bigint")).write.mode("append")
+         .partitionBy(MONTH).parquet(self.versions_path))
 
     def _recorded_cutoff(self, pull_id: int) -> dt.datetime | None:
         if self._cutoffs is None:
@@ -106,16 +106,17 @@ class MonthlyFactTable:
             F.max("pull_id").alias("pull_id"))
         batch = recent.join(newest, ["sys_id", "pull_id"]).dropDuplicates(["sys_id"]).where(
             F.col(self.key).isNotNull()).select(*self.columns, MONTH).checkpoint(eager=True)
+        ids = batch.select(self.key).distinct()
+        moved = fact.select(self.key, MONTH).join(ids, self.key, "left_semi")
+        month_text = F.coalesce(F.col(MONTH).cast("string"), F.lit(""))
         stats = batch.agg(
             (F.count(F.lit(1)) - F.countDistinct(self.key)).alias("repeats"),
-            F.collect_set(F.coalesce(F.col(MONTH).cast("string"), F.lit(""))).alias("months"),
-        ).first()
+            F.collect_set(month_text).alias("months"),
+        ).crossJoin(moved.agg(F.collect_set(month_text).alias("moved"))).first()
         if stats["repeats"] > 0:
             return "failed"
         batch_months = {int(m) if m else None for m in stats["months"]}
-        ids = batch.select(self.key).distinct()
-        moved = fact.select(self.key, MONTH).join(ids, self.key, "left_semi").select(MONTH).distinct()
-        moved_months = {r[0] for r in moved.collect()}
+        moved_months = {int(m) if m else None for m in stats["moved"]}
         months = sorted(batch_months | moved_months, key=lambda m: (m is None, m))
         if not months:
             return "empty"
@@ -123,12 +124,14 @@ class MonthlyFactTable:
         if None in months:
             in_months = in_months | F.col(MONTH).isNull()
         kept = fact.where(in_months).join(ids, self.key, "left_anti").select(*self.columns, MONTH)
-        rewrite = kept.unionByName(batch).checkpoint(eager=True)
+        rewrite = kept.unionByName(batch)
         emptied = set()
         only_moved = moved_months - batch_months
         if only_moved:
             filled = {r[0] for r in kept.select(MONTH).distinct().collect()}
             emptied = only_moved - filled
+        # Dynamic overwrite stages its output and swaps partitions only when
+        # the job commits, so the rewrite may read the months it replaces.
         (rewrite.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(MONTH).parquet(self.fact_path))
         for m in emptied:
