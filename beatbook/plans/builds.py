@@ -277,3 +277,27 @@ def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.crossJoin(raw_count).select(
         "layer", "row_count", (F.col("row_count") == F.col("_raw")).alias("matches_raw")
     )
+
+
+def quality_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per completed load: its rows and how many break each row-level rule.
+
+    Each landed version is staged as it arrived, so a bad load shows up in
+    the week it landed even if a later correction fixes the rows. Counts are
+    of distinct source rows in the load: no incident number, an offense time
+    that does not parse, an offense after the load's cut-off, a missing
+    coordinate, and a blank description.
+    """
+    wh = IncidentWarehouse(spark, data_dir)
+    rows = ok_feed(wh.feed, wh.pull_log).dropDuplicates(["sys_id", "pull_id"])
+    staged = models.stage_incidents(rows, extra=["pull_id", "pulled_at"])
+    per = staged.groupBy("pull_id", "pulled_at").agg(
+        F.count(F.lit(1)).alias("rows_in_load"),
+        F.count_if(F.col("incident_id").isNull()).alias("missing_incident_id"),
+        F.count_if(F.col("offense_datetime").isNull()).alias("unreadable_offense_time"),
+        F.count_if(F.col("offense_datetime") > F.col("pulled_at")).alias("offense_after_load"),
+        F.count_if(F.col("latitude").isNull() | F.col("longitude").isNull()).alias("missing_coordinates"),
+        F.count_if(F.col("offense_description").isNull()).alias("blank_description"),
+    )
+    return per.withColumn("failing_share", F.try_divide(
+        (F.col("missing_incident_id") + F.col("unreadable_offense_time")).cast("double"), F.col("rows_in_load")))

@@ -171,3 +171,25 @@ SELECT p.offense_description, p.versions, p.current_category,
 FROM per p LEFT JOIN staged s ON s.offense_description = p.offense_description
 GROUP BY 1, 2, 3
 """
+
+QUALITY_BY_LOAD = STAGED_CTES.replace(
+    """state AS (
+  SELECT * EXCLUDE (_rn) FROM (
+    SELECT f.*, row_number() OVER (PARTITION BY sys_id ORDER BY pull_id DESC) AS _rn
+    FROM incident_feed f WHERE pull_id IN (SELECT pull_id FROM ok)
+  ) WHERE _rn = 1
+)""",
+    """state AS (
+  SELECT DISTINCT ON (sys_id, pull_id) * FROM incident_feed WHERE pull_id IN (SELECT pull_id FROM ok)
+)""",
+).replace("    sys_id, reported_date\n  FROM q", "    sys_id, reported_date, pull_id, pulled_at\n  FROM q") + """
+SELECT pull_id, pulled_at, count(*) AS rows_in_load,
+  count(*) FILTER (WHERE incident_id IS NULL) AS missing_incident_id,
+  count(*) FILTER (WHERE offense_datetime IS NULL) AS unreadable_offense_time,
+  count(*) FILTER (WHERE offense_datetime > pulled_at) AS offense_after_load,
+  count(*) FILTER (WHERE latitude IS NULL OR longitude IS NULL) AS missing_coordinates,
+  count(*) FILTER (WHERE offense_description IS NULL) AS blank_description,
+  (count(*) FILTER (WHERE incident_id IS NULL) + count(*) FILTER (WHERE offense_datetime IS NULL))::DOUBLE
+    / count(*) AS failing_share
+FROM staged GROUP BY 1, 2
+"""

@@ -54,7 +54,7 @@ def test_approximate_reports_are_within_bounds(spark, sf001):
 BUILD_NAMES = [
     "raw_full_reload", "stage_incidents", "build_dim_location", "build_dim_offense", "build_fct_incidents",
     "surrogate_key_custom", "null_safe_lookup", "sequential_key", "reclassify_offenses", "check_accepted_values",
-    "duplicate_incident_report", "source_freshness", "load_volume_report",
+    "duplicate_incident_report", "source_freshness", "load_volume_report", "quality_by_load",
 ]
 HISTORY_NAMES = ["snapshot_offense_categories", "scd2_current", "scd2_as_of", "scd2_history", "scd2_timestamp",
                  "scd2_asof_join", "reclassification_impact"]
