@@ -91,16 +91,29 @@ def build_dimension(rows: DataFrame, cols: Sequence[str], key_name: str) -> Data
     return members.select(surrogate_key(list(cols)).alias(key_name), *cols)
 
 
-def sequential_key(dim: DataFrame, order_cols: Sequence[str], name: str) -> DataFrame:
-    """Number dimension rows 1, 2, 3 ... in a fixed order (NULLs first).
-
-    A global ``row_number`` needs a total order, which Spark computes in one
-    partition; that is acceptable only for dimensions, whose size is the
-    number of distinct members, not the number of facts. A rerun after new
-    members arrive may renumber rows, which is why hashed keys are preferred.
+def sequential_key(dim: DataFrame, order_cols: Sequence[str], name: str, partitions: int | None = None) -> DataFrame:
+    """Number rows 1, 2, 3 ... with no gaps in a fixed order (NULLs first).
+
+    Computed without a single-task global window: the rows are range
+    partitioned on the sort keys (so partition ids follow the order), each
+    partition numbers its own rows, and each partition's offset is the row
+    count of all earlier partitions (one small row per partition). A rerun
+    after new members arrive may renumber rows, which is why hashed keys are
+    preferred.
     """
-    w = Window.orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
-    return dim.select(F.row_number().over(w).alias(name), *dim.columns)
+    order = [F.col(c).asc_nulls_first() for c in order_cols]
+    n = partitions or dim.sparkSession.sparkContext.defaultParallelism
+    # Materialised once so the counts and the numbering see the same partitions.
+    ranged = dim.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    counts = ranged.groupBy("_part").count().collect()
+    offsets, total = [], 0
+    for r in sorted(counts, key=lambda r: r["_part"]):
+        offsets.append((r["_part"], total))
+        total += r["count"]
+    offset_df = dim.sparkSession.createDataFrame(offsets or [(0, 0)], "_part int, _offset bigint")
+    w = Window.partitionBy("_part").orderBy(*order)
+    numbered = ranged.withColumn("_n", F.row_number().over(w)).join(F.broadcast(offset_df), "_part")
+    return numbered.select((F.col("_offset") + F.col("_n")).cast("int").alias(name), *dim.columns)
 
 
 def null_safe_lookup(facts: DataFrame, dim: DataFrame, cols: Sequence[str], key_name: str,

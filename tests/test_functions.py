@@ -105,3 +105,14 @@ def test_calendar_rows(spark):
 def test_date_spine_is_gapless(spark):
     days = [r[0] for r in date_spine(spark, "2024-02-27", "2024-03-02").orderBy("date_day").collect()]
     assert days == [dt.date(2024, 2, 27) + dt.timedelta(days=i) for i in range(5)]
+
+
+def test_sequential_key_is_dense_and_ordered_across_partitions(spark):
+    from beatbook.operators.dimensional import sequential_key
+
+    rows = [(None if i % 17 == 0 else f"c{i % 7}", None if i % 11 == 0 else f"d{i:04d}") for i in range(500)]
+    dim = spark.createDataFrame(rows, "c string, d string").distinct()
+    out = sequential_key(dim, ["c", "d"], "seq", partitions=6).orderBy("seq").collect()
+    assert [r["seq"] for r in out] == list(range(1, len(out) + 1))
+    key = [((r["c"] is not None, r["c"] or ""), (r["d"] is not None, r["d"] or "")) for r in out]
+    assert key == sorted(key)
