@@ -149,9 +149,10 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
 def star_join(fact: DataFrame, dims: Sequence[tuple[DataFrame, str]], how: str = "inner") -> DataFrame:
     """Join the fact to each ``(dimension, key)``; orphans drop out when inner.
 
-    Dimensions are read from written tables, so the planner knows their size
-    and broadcasts them when they are under its threshold; a dimension that
-    outgrows it falls back to a shuffle join instead of failing.
+    Callers hint dimensions for broadcast only behind a size bound (see
+    :func:`bounded_broadcast`); an unhinted dimension is joined however the
+    planner and adaptive execution decide, so a dimension that outgrows the
+    bound falls back to a shuffle join instead of failing.
     """
     out = fact
     for dim, key in dims:

@@ -33,9 +33,17 @@ LAST_LOAD_DAY = dt.date(2025, 12, 29)
 DIMENSION_BROADCAST_ROWS = 5_000_000
 
 
+def _dimension(wh: IncidentWarehouse, name: str) -> DataFrame:
+    if name == "dim_date":
+        # One row per calendar day of a fixed range (5,844 rows): bounded by
+        # construction, so it is broadcast without counting it.
+        return F.broadcast(wh.dim_date)
+    return bounded_broadcast(wh.table(name), DIMENSION_BROADCAST_ROWS)
+
+
 def _star(wh: IncidentWarehouse, *dims: str) -> DataFrame:
     keys = {"dim_date": "date_key", "dim_location": "location_key", "dim_offense": "offense_key"}
-    return star_join(wh.fact, [(bounded_broadcast(wh.table(d), DIMENSION_BROADCAST_ROWS), keys[d]) for d in dims])
+    return star_join(wh.fact, [(_dimension(wh, d), keys[d]) for d in dims])
 
 
 def incidents_by_year_category(spark: SparkSession, data_dir: str, first_year: int = 2022,
