@@ -42,6 +42,7 @@ class MonthlyFactTable:
         self.fact_path = f"{root}/fact"
         self.versions_path = f"{root}/versions"
         self.runs_path = f"{root}/runs"
+        self.set_aside_path = f"{root}/set_aside"
         self.columns = list(columns)
         self.key = key
         self.ts = ts_col
@@ -104,8 +105,12 @@ class MonthlyFactTable:
         candidates = recent.select("sys_id").distinct()
         newest = v.select("sys_id", "pull_id").join(candidates, "sys_id", "left_semi").groupBy("sys_id").agg(
             F.max("pull_id").alias("pull_id"))
-        batch = recent.join(newest, ["sys_id", "pull_id"]).dropDuplicates(["sys_id"]).where(
-            F.col(self.key).isNotNull()).select(*self.columns, MONTH).checkpoint(eager=True)
+        taken = recent.join(newest, ["sys_id", "pull_id"]).dropDuplicates(["sys_id"]).select(
+            *self.columns, MONTH).checkpoint(eager=True)
+        batch = taken.where(F.col(self.key).isNotNull())
+        # Rows without a key cannot be upserted: set them aside, per run.
+        (taken.where(F.col(self.key).isNull()).withColumn("run_pull_id", F.lit(pull_id).cast("bigint"))
+         .write.mode("overwrite").parquet(f"{self.set_aside_path}/run={pull_id}"))
         ids = batch.select(self.key).distinct()
         moved = fact.select(self.key, MONTH).join(ids, self.key, "left_semi")
         month_text = F.coalesce(F.col(MONTH).cast("string"), F.lit(""))
