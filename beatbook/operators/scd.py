@@ -159,9 +159,14 @@ def scd2_as_of(history: DataFrame, as_of: dt.datetime) -> DataFrame:
 
 
 def scd2_history(history: DataFrame, key: str, value, version_col: str = "version_no") -> DataFrame:
-    """All versions of one key in time order, numbered 1, 2, ..."""
+    """All versions of one key in time order, numbered 1, 2, ...
+
+    The window is partitioned by the key, so numbering never gathers rows
+    into one task beyond the versions of that key.
+    """
     rows = history.where(F.col(key) == F.lit(value))
-    return rows.select(F.row_number().over(Window.orderBy("valid_from")).alias(version_col), *rows.columns)
+    w = Window.partitionBy(key).orderBy("valid_from")
+    return rows.select(F.row_number().over(w).alias(version_col), *rows.columns)
 
 
 def scd2_asof_join(rows: DataFrame, history: DataFrame, key: str, ts_col: str, value_cols: Sequence[str],
