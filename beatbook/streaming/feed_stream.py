@@ -24,11 +24,13 @@ def land_loads(spark: SparkSession, feed: DataFrame, pull_log: DataFrame, landin
     """Land each load's rows as one file, in pull order, as the loader would.
 
     Returns the pull ids landed. Loads with no rows land an empty file so the
-    stream still sees them.
+    stream still sees them. The feed is scanned in parallel (the pull filter
+    reaches the Parquet reader) and only the load's own rows meet in the one
+    writing task; ``coalesce(1)`` would run the whole scan in that task.
     """
     pulls = sorted(r["pull_id"] for r in pull_log.select("pull_id").collect())
     for p in pulls:
-        rows = feed.where(F.col("pull_id") == p).coalesce(1)
+        rows = feed.where(F.col("pull_id") == p).repartition(1)
         rows.write.mode("overwrite").parquet(f"{landing_dir}/load-{p:08d}")
     return pulls
 
