@@ -273,10 +273,9 @@ def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, df in layers:
         c = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("layer"), "row_count")
         counts = c if counts is None else counts.unionByName(c)
-    raw_count = counts.where(F.col("layer") == "raw").select(F.col("row_count").alias("_raw"))
-    return counts.crossJoin(raw_count).select(
-        "layer", "row_count", (F.col("row_count") == F.col("_raw")).alias("matches_raw")
-    )
+    # Raw's count is a scalar subquery: computed once, no join.
+    raw_count = raw.select(F.count(F.lit(1))).scalar()
+    return counts.select("layer", "row_count", (F.col("row_count") == raw_count).alias("matches_raw"))
 
 
 def quality_by_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -221,10 +221,11 @@ def weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     g = _star(wh, "dim_date").groupBy("day_of_week", "day_name", "is_weekend").agg(
         F.sum("incident_count").cast("bigint").alias("incidents")
     )
-    total = g.agg(F.sum("incidents").alias("_total"))
-    return g.crossJoin(F.broadcast(total)).select(
+    # The grand total is a scalar subquery: computed once, no join.
+    total = g.select(F.sum("incidents")).scalar()
+    return g.select(
         "day_of_week", "day_name", "is_weekend", "incidents",
-        safe_divide("incidents", "_total").alias("share"),
+        safe_divide(F.col("incidents"), total).alias("share"),
     )
 
 
