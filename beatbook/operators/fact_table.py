@@ -117,7 +117,7 @@ class MonthlyFactTable:
         stats = batch.agg(
             (F.count(F.lit(1)) - F.countDistinct(self.key)).alias("repeats"),
             F.collect_set(month_text).alias("months"),
-        ).crossJoin(moved.agg(F.collect_set(month_text).alias("moved"))).first()
+        ).select("*", moved.select(F.collect_set(month_text)).scalar().alias("moved")).first()
         if stats["repeats"] > 0:
             return "failed"
         batch_months = {int(m) if m else None for m in stats["months"]}
