@@ -42,6 +42,7 @@ def bucket_groups(members: DataFrame, confirm: Callable[[DataFrame], DataFrame])
     are compared, so that no link between groups is missed and a bucket of
     thousands of copies costs thousands of comparisons, not millions.
     """
+    members = members.repartition("bucket")  # one shuffle serves the count and the join
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     shared = stored(members.join(sizes, "bucket"), "bucket-members")
     centrality = shared.groupBy("node").agg(F.sum("n").alias("meets"))
