@@ -115,8 +115,13 @@ def train(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) ->
     """
     chosen = labels.where("label IN (0, 1) AND doc_id IS NOT NULL").distinct().orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(rows)
     labelled = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    found = piece_shares(labelled).toArrow().sort_by([("doc_id", "ascending"), ("label", "ascending")]).to_pydict() if rows else {}
-    return fit([(int(label), np.array(b, np.int64), np.array(s, np.float32)) for label, b, s in zip(found["label"], found["buckets"], found["shares"])])
+    found = piece_shares(labelled).toArrow().sort_by([("doc_id", "ascending"), ("label", "ascending")]).combine_chunks()
+    examples = []
+    for batch in found.to_batches():
+        bounds = batch.column("buckets").offsets.to_numpy()
+        buckets, shares = (batch.column(name).values.to_numpy() for name in ("buckets", "shares"))
+        examples += [(label, buckets[a:b], shares[a:b]) for label, a, b in zip(batch.column("label").to_pylist(), bounds, bounds[1:])]
+    return fit(examples)
 
 
 def scored(documents: DataFrame, model: Classifier) -> DataFrame:
