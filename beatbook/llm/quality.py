@@ -22,7 +22,7 @@ from beatbook.session import read_table
 BUCKETS = 1 << 15
 DIMENSIONS = 8
 #: Most labelled documents that a model is trained on, chosen by a hash of their id.
-TRAINING_ROWS = 4000
+TRAINING_ROWS = 2000
 #: Pieces without meaning that every document has besides its own, so that a few words prove little.
 PRIOR_PIECES = 20
 #: Documents of a lower score are of poor quality.
@@ -72,17 +72,17 @@ def piece_shares(texts: DataFrame) -> DataFrame:
                 for row in range(part.rows):
                     own = np.concatenate([bucket[e[row] : e[row + 1]] for (_, bucket), e in zip(found, edges)])
                     bucket, n = np.unique(own, return_counts=True)
-                    buckets.append(bucket.astype(np.int32))
+                    buckets.append(bucket.astype(np.int16))
                     shares.append((n / (PRIOR_PIECES + len(own))).astype(np.float32))
             columns = [batch.column(i) for i, name in enumerate(batch.schema.names) if name != "text"]
-            columns += [pa.array(buckets, pa.list_(pa.int32())), pa.array(shares, pa.list_(pa.float32()))]
+            columns += [pa.array(buckets, pa.list_(pa.int16())), pa.array(shares, pa.list_(pa.float32()))]
             yield pa.RecordBatch.from_arrays(columns, [*(x for x in batch.schema.names if x != "text"), "buckets", "shares"])
 
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in texts.schema if f.name != "text")
-    return texts.mapInArrow(count, f"{kept}, buckets array<int>, shares array<float>")
+    return texts.mapInArrow(count, f"{kept}, buckets array<smallint>, shares array<float>")
 
 
-def fit(examples: list[tuple[int, np.ndarray, np.ndarray]], epochs: int = 4, rate: float = 1.0, seed: int = 7) -> Classifier:
+def fit(examples: list[tuple[int, np.ndarray, np.ndarray]], epochs: int = 6, rate: float = 1.0, seed: int = 7) -> Classifier:
     """Train on (label, buckets, shares) examples; without examples every score is a half."""
     random = np.random.default_rng(seed)
     vectors = random.uniform(-1, 1, (BUCKETS, DIMENSIONS)).astype(np.float32) / DIMENSIONS
@@ -115,13 +115,14 @@ def train(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) ->
     """
     chosen = labels.where("label IN (0, 1) AND doc_id IS NOT NULL").distinct().orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(rows)
     labelled = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    found = piece_shares(labelled).toArrow().sort_by([("doc_id", "ascending"), ("label", "ascending")]).combine_chunks()
     examples = []
-    for batch in found.to_batches():
+    for batch in piece_shares(labelled).toArrow().to_batches():
         bounds = batch.column("buckets").offsets.to_numpy()
         buckets, shares = (batch.column(name).values.to_numpy() for name in ("buckets", "shares"))
-        examples += [(label, buckets[a:b], shares[a:b]) for label, a, b in zip(batch.column("label").to_pylist(), bounds, bounds[1:])]
-    return fit(examples)
+        ids, marks = batch.column("doc_id").to_pylist(), batch.column("label").to_pylist()
+        examples += [(i, label, buckets[a:b], shares[a:b]) for i, label, a, b in zip(ids, marks, bounds, bounds[1:])]
+    examples.sort(key=lambda example: (*example[:2], len(example[2])))
+    return fit([example[1:] for example in examples])
 
 
 def scored(documents: DataFrame, model: Classifier) -> DataFrame:

@@ -22,13 +22,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 #: The filter below has two to this power bits.
-FILTER_BITS = 20
+FILTER_BITS = 18
 
 
 def key_filter(keys: DataFrame) -> Callable[[Column], Column]:
     """A test that is true for every 64-bit hash in the one column of ``keys``, and for few others.
 
-    The filter has a fixed size: at most 16,384 numbers reach the driver. With
+    The filter has a fixed size: at most 4,096 numbers reach the driver. With
     very many keys it lets everything pass, so use it only to spare a join rows
     that it would drop anyway.
     """
