@@ -75,19 +75,22 @@ def _slots(spark: SparkSession, shares: list[float]) -> DataFrame:
         high = low + share / total
         edges += [{"number": number, "cell": c, "low": low, "high": high} for c in range(int(low * _CELLS), int(high * _CELLS) + 1) if share]
         low = high
-    needed = math.ceil(total / BLOCK)
-    # The sequence leaves a source a few slots short at worst; some more slots make up for it.
-    spare = min(needed, math.ceil(6 * total / min(s for s in shares if s))) + len(shares)
+    slots = math.ceil(total / BLOCK)
     half = 1 << 20
     point = (F.floor(F.col("slot") / half) * math.fmod(half * _GOLDEN, 1) + F.pmod("slot", F.lit(half)) * _GOLDEN) % 1
-    points = spark.range(needed + spare).withColumnRenamed("id", "slot").withColumn("point", point).withColumn("cell", F.floor(F.col("point") * _CELLS).cast("int"))
+    points = spark.range(slots).withColumnRenamed("id", "slot").withColumn("point", point).withColumn("cell", F.floor(F.col("point") * _CELLS).cast("int"))
     # At most a row for each source and cell.
     owners = F.broadcast(_table(spark, edges, "number int, cell int, low double, high double"))
     owned = points.join(owners, "cell").where("point >= low AND point < high").select("slot", "number", F.shiftright("slot", 15).alias("part"))
     counts = owned.groupBy("number", "part").agg(F.count("*").alias("n"))
     before = counts.select("number", "part", (F.sum("n").over(Window.partitionBy("number").orderBy("part")) - F.col("n")).alias("before"))
     ranked = owned.withColumn("rank", F.row_number().over(Window.partitionBy("number", "part").orderBy("slot")) - 1)
-    return ranked.join(before, ["number", "part"]).select("slot", "number", (F.col("rank") + F.col("before")).alias("block"))
+    ranked = ranked.join(before, ["number", "part"]).select("slot", "number", (F.col("rank") + F.col("before")).alias("block"))
+    # The sequence leaves a source a few blocks short at most; those follow at the end.
+    wanted = _table(spark, [{"number": i, "blocks": math.ceil(round(share) / BLOCK)} for i, share in enumerate(shares)], "number int, blocks bigint")
+    short = wanted.join(counts.groupBy("number").agg(F.sum("n").alias("n")), "number", "left").where("blocks > coalesce(n, 0)")
+    short = short.select("number", F.expr("explode(sequence(coalesce(n, 0L), blocks - 1))").alias("block"))
+    return ranked.unionByName(short.withColumn("slot", slots + F.col("block") * len(shares) + F.col("number")))
 
 
 def mixed(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
