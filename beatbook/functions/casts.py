@@ -15,12 +15,12 @@ from beatbook.functions.text import strip_space_separators
 # one space and HH:MM, optional :SS, optional '.' with 1 to 6 fraction digits.
 TIMESTAMP_PATTERN = (
     r"^([0-9]{4})([-/])([0-9]{2})\2([0-9]{2})"
-    r"(?:[T ]([0-9]{2}):([0-9]{2})(?::([0-9]{2}))?(?:\.([0-9]{1,6}))?)?$"
+    r"(?:[T ]([0-9]{2}):([0-9]{2})(?::([0-9]{2}))?(?:\.([0-9]{1,6}))?)?\z"
 )
 
 # A plain decimal: optional sign, digits with an optional point, optional
 # exponent. Words, suffixes such as 'd' or 'f', and '1_000' do not match.
-DECIMAL_PATTERN = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
 _EDGE_WHITESPACE = r"^[\s\p{Zs}]+|[\s\p{Zs}]+$"
 
@@ -49,13 +49,13 @@ def parse_timestamp_text(c: Column | str) -> Column:
 
 def parse_utc_text(c: Column | str) -> Column:
     """Read ``YYYY-MM-DDTHH:MM:SS[.fff]Z`` as a zone-less timestamp (drop the Z)."""
-    return parse_timestamp_text(F.regexp_replace(_col(c), r"[zZ]$", ""))
+    return parse_timestamp_text(F.regexp_replace(_col(c), r"[zZ]\z", ""))
 
 
 def parse_iso_date(c: Column | str) -> Column:
     """Read text that is exactly ``YYYY-MM-DD`` as a real date, else NULL."""
     s = _col(c)
-    ok = s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & ~s.startswith("0000")
+    ok = s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & ~s.startswith("0000")
     return F.when(ok, s.try_cast("date"))
 
 

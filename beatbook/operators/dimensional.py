@@ -134,25 +134,11 @@ def null_safe_lookup(facts: DataFrame, dim: DataFrame, cols: Sequence[str], key_
     return joined.drop(*["_d_" + c for c in cols])
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Hint ``df`` for broadcast only when it holds at most ``max_rows`` rows.
-
-    The count runs on ``df`` as given (usually a written table or a small
-    aggregate), so the broadcast side has a proven size; a larger side is
-    left to a shuffle join, where adaptive execution can split hot keys.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def star_join(fact: DataFrame, dims: Sequence[tuple[DataFrame, str]], how: str = "inner") -> DataFrame:
     """Join the fact to each ``(dimension, key)``; orphans drop out when inner.
 
-    Callers hint dimensions for broadcast only behind a size bound (see
-    :func:`bounded_broadcast`); an unhinted dimension is joined however the
-    planner and adaptive execution decide, so a dimension that outgrows the
-    bound falls back to a shuffle join instead of failing.
+    The planner picks each join by the dimension's size in bytes, and adaptive
+    execution corrects it at run time.
     """
     out = fact
     for dim, key in dims:

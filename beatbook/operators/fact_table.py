@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.operators import incremental as inc
+from beatbook.session import read_if_exists
 
 MONTH = "offense_month"
 
@@ -51,10 +52,7 @@ class MonthlyFactTable:
 
     # -------------------------------------------------------------- storage
     def _read(self, path: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(path)
-        except Exception:
-            return None
+        return read_if_exists(self.spark, path)
 
     def fact(self) -> DataFrame | None:
         return self._read(self.fact_path)

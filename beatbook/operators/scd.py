@@ -19,7 +19,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from beatbook.operators.dimensional import bounded_broadcast
 
 META = ["scd_id", "updated_at", "valid_from", "valid_to"]
 
@@ -38,7 +37,7 @@ def _null_safe_equal(cols: Sequence[str], left: str, right: str) -> Column:
 def scd_id(key: str, valid_from: str = "valid_from") -> Column:
     """Version id: md5 of the key, '-', and ``valid_from`` as 'YYYY-MM-DD HH:MM:SS'."""
     return F.md5(F.concat_ws("-", F.col(key).cast("string"),
-                             F.date_format(F.col(valid_from), "yyyy-MM-dd HH:mm:ss")))
+                             F.left(F.col(valid_from).cast("string"), F.lit(19))))
 
 
 def snapshot_source(rows: DataFrame, key: str, check_cols: Sequence[str]) -> DataFrame:
@@ -170,18 +169,16 @@ def scd2_history(history: DataFrame, key: str, value, version_col: str = "versio
 
 
 def scd2_asof_join(rows: DataFrame, history: DataFrame, key: str, ts_col: str, value_cols: Sequence[str],
-                   prefix: str = "then_", broadcast_rows: int = 2_000_000) -> DataFrame:
+                   prefix: str = "then_") -> DataFrame:
     """Give each row the history version of its key valid at its own time.
 
     A left join on the key with the validity interval as a residual
     condition, so rows never multiply (versions of a key do not overlap) and
-    rows without a version keep NULLs. The history is broadcast when its row
-    count is within ``broadcast_rows``; otherwise the join shuffles and
-    adaptive execution splits hot keys.
+    rows without a version keep NULLs. The planner chooses the join by the
+    history's size in bytes; if it shuffles, adaptive execution splits hot keys.
     """
     h = history.select(F.col(key).alias("_hk"), "valid_from", "valid_to",
                        *[F.col(c).alias(prefix + c) for c in value_cols])
-    h = bounded_broadcast(h, broadcast_rows)
     ts = F.col(ts_col)
     cond = (rows[key] == h["_hk"]) & (h["valid_from"] <= ts) & (h["valid_to"].isNull() | (h["valid_to"] > ts))
     return rows.join(h, cond, "left").drop("_hk", "valid_from", "valid_to")

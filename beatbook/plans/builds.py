@@ -19,6 +19,7 @@ from beatbook.operators.dimensional import calendar, null_safe_lookup as lookup_
 from beatbook.operators.dimensional import sequential_key as _sequential_key
 from beatbook.plans import models
 from beatbook.plans.marts import IncidentWarehouse
+from beatbook.session import read_if_exists
 from beatbook.sources.feed import ok_feed, raw_full_reload as _raw_full_reload
 from beatbook.sources.warehouse_io import describe_relation, publish_view
 
@@ -37,8 +38,14 @@ def raw_full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     keeps the previous table. The table as loaded is returned.
     """
     wh = IncidentWarehouse(spark, data_dir)
-    _raw_full_reload(spark, wh.state(), wh.path("raw_incidents"))
-    return spark.read.parquet(wh.path("raw_incidents"))
+    return _reloaded_raw(wh)
+
+
+def _reloaded_raw(wh: IncidentWarehouse) -> DataFrame:
+    """The raw table after a reload: the previous one, or one without rows, if the source is empty."""
+    _raw_full_reload(wh.spark, wh.state(), wh.path("raw_incidents"))
+    raw = read_if_exists(wh.spark, wh.path("raw_incidents"))
+    return wh.state().limit(0) if raw is None else raw
 
 
 def stage_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,8 +223,7 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     everything downstream of it is skipped.
     """
     wh = IncidentWarehouse(spark, data_dir)
-    _raw_full_reload(spark, wh.state(), wh.path("raw_incidents"))
-    raw = spark.read.parquet(wh.path("raw_incidents"))
+    raw = _reloaded_raw(wh)
     checks = warehouse_checks()
     plan = [
         ("stg_incidents", [], lambda c: models.stage_incidents(raw)),
@@ -285,7 +291,8 @@ def quality_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
     the week it landed even if a later correction fixes the rows. Counts are
     of distinct source rows in the load: no incident number, an offense time
     that does not parse, an offense after the load's cut-off, a missing
-    coordinate, and a blank description.
+    coordinate, and a blank description. ``failing_share`` counts a row once
+    that lacks its number, its time or both; a load without rows has none.
     """
     wh = IncidentWarehouse(spark, data_dir)
     rows = ok_feed(wh.feed, wh.pull_log).dropDuplicates(["sys_id", "pull_id"])
@@ -297,6 +304,8 @@ def quality_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("offense_datetime") > F.col("pulled_at")).alias("offense_after_load"),
         F.count_if(F.col("latitude").isNull() | F.col("longitude").isNull()).alias("missing_coordinates"),
         F.count_if(F.col("offense_description").isNull()).alias("blank_description"),
+        F.count_if(F.col("incident_id").isNull() | F.col("offense_datetime").isNull()).alias("_failing"),
     )
-    return per.withColumn("failing_share", F.try_divide(
-        (F.col("missing_incident_id") + F.col("unreadable_offense_time")).cast("double"), F.col("rows_in_load")))
+    completed = wh.pull_log.where(F.col("status") == "ok").select("pull_id", "pulled_at")
+    per = completed.join(per.drop("pulled_at"), "pull_id", "left").na.fill(0)
+    return per.withColumn("failing_share", F.try_divide(F.col("_failing").cast("double"), F.col("rows_in_load"))).drop("_failing")

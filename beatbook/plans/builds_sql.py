@@ -183,13 +183,13 @@ QUALITY_BY_LOAD = STAGED_CTES.replace(
   SELECT DISTINCT ON (sys_id, pull_id) * FROM incident_feed WHERE pull_id IN (SELECT pull_id FROM ok)
 )""",
 ).replace("    sys_id, reported_date\n  FROM q", "    sys_id, reported_date, pull_id, pulled_at\n  FROM q") + """
-SELECT pull_id, pulled_at, count(*) AS rows_in_load,
-  count(*) FILTER (WHERE incident_id IS NULL) AS missing_incident_id,
-  count(*) FILTER (WHERE offense_datetime IS NULL) AS unreadable_offense_time,
-  count(*) FILTER (WHERE offense_datetime > pulled_at) AS offense_after_load,
-  count(*) FILTER (WHERE latitude IS NULL OR longitude IS NULL) AS missing_coordinates,
-  count(*) FILTER (WHERE offense_description IS NULL) AS blank_description,
-  (count(*) FILTER (WHERE incident_id IS NULL) + count(*) FILTER (WHERE offense_datetime IS NULL))::DOUBLE
-    / count(*) AS failing_share
-FROM staged GROUP BY 1, 2
+SELECT o.pull_id, any_value(o.pulled_at) AS pulled_at, count(s.pull_id) AS rows_in_load,
+  count(s.pull_id) FILTER (WHERE incident_id IS NULL) AS missing_incident_id,
+  count(s.pull_id) FILTER (WHERE offense_datetime IS NULL) AS unreadable_offense_time,
+  count(s.pull_id) FILTER (WHERE offense_datetime > s.pulled_at) AS offense_after_load,
+  count(s.pull_id) FILTER (WHERE latitude IS NULL OR longitude IS NULL) AS missing_coordinates,
+  count(s.pull_id) FILTER (WHERE offense_description IS NULL) AS blank_description,
+  count(s.pull_id) FILTER (WHERE incident_id IS NULL OR offense_datetime IS NULL)::DOUBLE
+    / nullif(count(s.pull_id), 0) AS failing_share
+FROM pull_log o LEFT JOIN staged s USING (pull_id) WHERE o.status = 'ok' GROUP BY 1
 """

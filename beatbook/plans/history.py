@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from beatbook.functions.casts import parse_utc_text
 from beatbook.functions.text import clean_text
 from beatbook.operators import scd
-from beatbook.operators.dimensional import bounded_broadcast
 from beatbook.plans.marts import IncidentWarehouse
 from beatbook.sources.feed import ok_feed
 
@@ -101,7 +100,7 @@ def reclassification_impact(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max_by("offense_category", F.when(F.col("valid_to").isNull(), 1).otherwise(0)).alias("current_category"),
     ).where(F.col("versions") > 1)
     staged = wh.staged_view().select("offense_description", "offense_category")
-    j = staged.join(bounded_broadcast(per, 2_000_000), "offense_description")
+    j = staged.join(per, "offense_description")
     counts = j.groupBy("offense_description").agg(
         F.count(F.lit(1)).alias("incidents"),
         F.count_if(~F.col("offense_category").eqNullSafe(F.col("current_category"))).alias("stale_incidents"),

@@ -12,6 +12,7 @@ reads it back; the build jobs use it where a table must be replaced.
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,15 +68,21 @@ class IncidentWarehouse:
         if name not in self._published:
             builders = {
                 "raw_incidents": lambda: self.state(),
-                "stg_incidents": lambda: models.stage_incidents(self.state()).checkpoint(eager=True),
+                "stg_incidents": lambda: self._store("stg_incidents", models.stage_incidents(self.state())),
                 "dim_date": lambda: calendar(self.spark),
-                "dim_location": lambda: models.dim_location(self.table("stg_incidents")).checkpoint(eager=True),
-                "dim_offense": lambda: models.dim_offense(self.table("stg_incidents")).checkpoint(eager=True),
+                "dim_location": lambda: self._store("dim_location", models.dim_location(self.table("stg_incidents"))),
+                "dim_offense": lambda: self._store("dim_offense", models.dim_offense(self.table("stg_incidents"))),
                 "fct_incidents": lambda: models.fact_rows(self.table("stg_incidents")),
             }
             self._published[name] = builders[name]()
         return self._published[name]
 
+    def _store(self, name: str, df: DataFrame) -> DataFrame:
+        """Write a relation that several steps read, by column, apart from the published tables."""
+        path = self.path(f"_shared/{name}-{uuid.uuid4().hex[:8]}")
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     def build(self, name: str) -> DataFrame:
         """Rebuild table ``name`` under the warehouse root and return it read back."""
         return self.publish(name, self.table(name))

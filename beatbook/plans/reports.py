@@ -19,9 +19,9 @@ from beatbook.operators.analytics import (
     column_averages as _column_averages,
 )
 from beatbook.operators.analytics import pivot_counts, rolling_sum_by_day, top_n
-from beatbook.operators.dimensional import bounded_broadcast, date_spine_from, star_join
+from beatbook.operators.dimensional import date_spine_from, star_join
 from beatbook.plans.marts import IncidentWarehouse
-from beatbook.plans.models import stage_incidents
+from beatbook.plans.models import fact_rows, stage_incidents
 from beatbook.sources.feed import RECORD_COLUMNS
 
 YEARS = list(range(2019, 2026))
@@ -29,21 +29,9 @@ YEARS = list(range(2019, 2026))
 LAST_LOAD_DAY = dt.date(2025, 12, 29)
 
 
-# Dimensions are broadcast only when their row count is within this bound.
-DIMENSION_BROADCAST_ROWS = 5_000_000
-
-
-def _dimension(wh: IncidentWarehouse, name: str) -> DataFrame:
-    if name == "dim_date":
-        # One row per calendar day of a fixed range (5,844 rows): bounded by
-        # construction, so it is broadcast without counting it.
-        return F.broadcast(wh.dim_date)
-    return bounded_broadcast(wh.table(name), DIMENSION_BROADCAST_ROWS)
-
-
 def _star(wh: IncidentWarehouse, *dims: str) -> DataFrame:
     keys = {"dim_date": "date_key", "dim_location": "location_key", "dim_offense": "offense_key"}
-    return star_join(wh.fact, [(_dimension(wh, d), keys[d]) for d in dims])
+    return star_join(wh.fact, [(wh.table(d), keys[d]) for d in dims])
 
 
 def incidents_by_year_category(spark: SparkSession, data_dir: str, first_year: int = 2022,
@@ -130,7 +118,7 @@ def yoy_change(spark: SparkSession, data_dir: str, category: str = "theft") -> D
 
 def preview_limit(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """Any ``n`` fact rows for a quick look (no order promised)."""
-    return IncidentWarehouse(spark, data_dir).fact.limit(n)
+    return fact_rows(IncidentWarehouse(spark, data_dir).staged_view()).limit(n)
 
 
 def theft_share_by_ward(spark: SparkSession, data_dir: str, year: int = 2025,
@@ -165,7 +153,7 @@ def _spine(staged: DataFrame) -> DataFrame:
 
 def date_spine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day from the first to the last plausible offense date."""
-    return _spine(IncidentWarehouse(spark, data_dir).staged)
+    return _spine(IncidentWarehouse(spark, data_dir).staged_view())
 
 
 def _daily(staged: DataFrame) -> DataFrame:
@@ -311,8 +299,11 @@ def column_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in cols])).alias("p")
     ).select("p.column_name", "p.value")
     blank = F.col("value").isNotNull() & F.col("value").rlike(r"^\p{IsWhite_Space}*$")
-    return long.groupBy("column_name").agg(
+    profile = long.groupBy("column_name").agg(
         F.count_if(F.col("value").isNull()).alias("null_rows"),
         F.count_if(blank).alias("blank_rows"),
         F.countDistinct("value").alias("distinct_values"),
     )
+    # An empty source still has its columns.
+    names = spark.range(1).select(F.explode(F.array(*map(F.lit, cols))).alias("column_name"))
+    return names.join(profile, "column_name", "left").na.fill(0)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 
@@ -17,6 +18,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="beatbook-checkpoints-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root
@@ -31,3 +34,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str):
     """Read one landed Parquet table ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
+def read_if_exists(spark: SparkSession, path: str):
+    """The Parquet table at ``path``, or None if there is none; other read errors are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise

@@ -17,6 +17,8 @@ from pyspark.sql import types as T
 from beatbook.functions.casts import parse_timestamp_text
 from beatbook.operators.fact_table import MonthlyFactTable
 from beatbook.plans import models
+from beatbook.plans.loads import FactJob
+from beatbook.plans.marts import IncidentWarehouse
 from beatbook.session import read_table, scratch_path
 from beatbook.sources.feed import STATE_COLUMNS, latest_versions
 
@@ -184,16 +186,38 @@ def run_stream(stream: DataFrame, handler, checkpoint: str, query_name: str) ->
     return int(progress["batchId"]) if progress else -1
 
 
-def stream_fct_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The incremental fact job driven by the feed read as a stream, one load per batch."""
+def mark_loads(spark: SparkSession, pull_log: DataFrame, folder: str) -> None:
+    """Write one small marker file for each load, in order, as the loader does when it is done."""
+    for row in pull_log.select("pull_id").orderBy("pull_id").collect():
+        spark.range(row["pull_id"], row["pull_id"] + 1, 1, 1).write.mode("overwrite").parquet(f"{folder}/load-{row['pull_id']:08d}")
+
+
+class FactJobStreamHandler:
+    """``foreachBatch`` handler that applies marked loads to the fact by the resumable job.
+
+    A micro-batch holds markers; the loads' rows are read in parallel from the
+    landed feed. The job's commit log decides what is still to do, so a batch that
+    runs again after a restart applies nothing twice.
+    """
+
+    def __init__(self, job: FactJob):
+        self.job = job
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        newest = batch.agg(F.max("id")).first()[0]
+        if newest is not None:
+            self.job.run(upto_pull=newest)
+
+
+def stream_fct_upsert(spark: SparkSession, data_dir: str, loads_per_batch: int = 16) -> DataFrame:
+    """The incremental fact job driven by the stream of landed loads."""
     root = scratch_path(spark, "fact_stream")
-    feed = read_table(spark, data_dir, "incident_feed")
-    pull_log = read_table(spark, data_dir, "pull_log")
-    order = land_loads(spark, feed, pull_log, f"{root}/landing")
-    handler = FactStreamHandler(spark, pull_log, root, order)
-    run_stream(read_loads(spark, f"{root}/landing", feed.schema), handler, f"{root}/_checkpoint",
-               "fct_incidents_stream")
-    return handler.table.fact().select(*models.FACT_COLUMNS)
+    wh = IncidentWarehouse(spark, data_dir)
+    mark_loads(spark, wh.pull_log, f"{root}/markers")
+    job = FactJob(wh, f"{root}/fct_incidents")
+    stream = read_loads(spark, f"{root}/markers", spark.range(1).schema, loads_per_batch)
+    run_stream(stream, FactJobStreamHandler(job), f"{root}/_checkpoint", "fct_incidents_stream")
+    return job.current().select(*models.FACT_COLUMNS)
 
 
 def stream_daily_counts(spark: SparkSession, data_dir: str, files_per_batch: int = 16) -> DataFrame:

@@ -116,3 +116,18 @@ def test_sequential_key_is_dense_and_ordered_across_partitions(spark):
     assert [r["seq"] for r in out] == list(range(1, len(out) + 1))
     key = [((r["c"] is not None, r["c"] or ""), (r["d"] is not None, r["d"] or "")) for r in out]
     assert key == sorted(key)
+
+
+def test_a_trailing_newline_is_no_timestamp(spark):
+    df = spark.createDataFrame([("2023-04-15T13:42\n",), ("2023-04-15T13:42",)], "t string")
+    assert [r[0] is None for r in df.select(parse_timestamp_text("t")).collect()] == [True, False]
+
+
+def test_version_ids_do_not_depend_on_the_session_zone(spark):
+    df = spark.sql("SELECT 'k' AS key, TIMESTAMP_NTZ'2024-03-10 02:30:00' AS valid_from")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+        assert df.select(scd_id("key")).first()[0] == hashlib.md5(b"k-2024-03-10 02:30:00").hexdigest()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

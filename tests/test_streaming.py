@@ -31,3 +31,18 @@ def test_daily_counts_stream_equals_final_state(spark, sf0001):
     want = staged.where(F.col("offense_date").isNotNull()).groupBy("offense_date").agg(
         F.count(F.lit(1)).alias("incidents"))
     assert rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_fact_job_stream_resumes_and_equals_replay(spark, sf0001):
+    wh = IncidentWarehouse(spark, sf0001)
+    root = scratch_path(spark, "test_job_stream")
+    job = loads.FactJob(wh, f"{root}/fact")
+    stream = lambda: fs.read_loads(spark, f"{root}/markers", spark.range(1).schema, 6)
+    for upto in (9, 20):  # the second start finds the first one's checkpoint and table
+        fs.mark_loads(spark, wh.pull_log.where(F.col("pull_id").between(upto - 8 if upto == 9 else 10, upto)), f"{root}/markers")
+        fs.run_stream(stream(), fs.FactJobStreamHandler(job), f"{root}/_ck", "t_job")
+        want = loads.replay(wh, upto_pull=upto).table
+        assert rows_of_spark(job.current().select(*loads.FACT)) == rows_of_spark(want.select(*loads.FACT))
+    before = job.last_commit()
+    job.run(full_refresh=True, upto_pull=5)
+    assert job.last_commit()[0] == 5 != before[0]
