@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from beatbook.functions import (
     zero_to_null,
 )
 from beatbook.operators.dimensional import calendar, date_spine
+from beatbook.operators.scd import scd_id
 
 
 def _one(spark, col, value, schema="v string"):
