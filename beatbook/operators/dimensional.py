@@ -10,19 +10,20 @@ from pyspark.sql import functions as F
 
 from beatbook.functions.keys import date_key, surrogate_key
 
-CALENDAR_COLUMNS = [
-    "date_key",
-    "full_date",
-    "year",
-    "quarter",
-    "month_num",
-    "month_name",
-    "day_of_month",
-    "day_of_week",
-    "day_name",
-    "is_weekend",
-    "week_of_year",
-]
+#: The calendar's columns and their types.
+CALENDAR_TYPES = {
+    "date_key": "int",
+    "full_date": "date",
+    "year": "int",
+    "quarter": "int",
+    "month_num": "int",
+    "month_name": "string",
+    "day_of_month": "int",
+    "day_of_week": "int",
+    "day_name": "string",
+    "is_weekend": "boolean",
+    "week_of_year": "int",
+}
 
 
 def date_spine(spark: SparkSession, start: Column | dt.date | str, end: Column | dt.date | str,

@@ -7,6 +7,7 @@ builds (read back from where it was written) or the report it produces.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -214,15 +215,55 @@ def run_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.publish("check_report", q.check_report(spark, rels, warehouse_checks()))
 
 
-def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def describe_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of the dimensions and the fact, as stored, with type and description."""
+    wh = IncidentWarehouse(spark, data_dir)
+    parts = [describe_relation(spark, wh.build(name)).select(F.lit(name).alias("relation"), "*") for name in models.MART_DESCRIPTIONS]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def set_aside_reasons(staged: DataFrame, as_of: dt.date = CHECK_AS_OF, first_day: dt.date = dt.date(2015, 1, 1)) -> DataFrame:
+    """Add ``reasons``: why a staged row would break the warehouse's checks, empty if it would not."""
+    repeated = staged.where("incident_id IS NOT NULL").groupBy("incident_id").count().where("count > 1")
+    rows = staged.join(repeated.select("incident_id", F.lit(True).alias("_repeated")), "incident_id", "left")
+    tests = {
+        "null_id": F.col("incident_id").isNull(),
+        "repeated_id": F.col("_repeated"),
+        "null_date": F.col("offense_date").isNull(),
+        "future_date": F.col("offense_date") > F.lit(as_of),
+        "before_calendar": F.col("offense_date") < F.lit(first_day),
+    }
+    return rows.select(*staged.columns, F.array_compact(F.array(*[F.when(t, name) for name, t in tests.items()])).alias("reasons"))
+
+
+def build_clean_warehouse(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Set aside the rows that break the checks, then build and publish the marts from the others.
+
+    Rows set aside go to ``quarantined_incidents`` with their reasons. The twenty
+    checks run on what is left; if one fails, nothing is published.
+    """
+    wh = IncidentWarehouse(spark, data_dir, root)
+    judged = wh.publish("judged_incidents", set_aside_reasons(wh.staged_view()))
+    wh.publish("quarantined_incidents", judged.where("size(reasons) > 0"))
+    staged = judged.where("size(reasons) = 0").drop("reasons")
+    marts = {"dim_location": models.dim_location(staged), "dim_offense": models.dim_offense(staged), "fct_incidents": models.fact_rows(staged)}
+    counts = q.failure_counts({"stg_incidents": staged, "dim_date": calendar(spark), **marts}, warehouse_checks())
+    broken = [r["check_name"] for r in counts.where("failures > 0").collect()]
+    if broken:
+        raise RuntimeError(f"checks failed, nothing is published: {', '.join(sorted(broken))}")
+    return [wh.publish(name, df) for name, df in marts.items()][-1]
+
+
+def warehouse_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The whole build with an audit before every write.
 
     Relations are built in dependency order into checkpointed candidates; a
     candidate is written only when its own checks pass and every relation it
     reads was written, so a failing relation keeps its previous contents and
-    everything downstream of it is skipped.
+    everything downstream of it is skipped. The checks' results are written to
+    ``check_report``. With a ``root``, the tables live there between builds.
     """
-    wh = IncidentWarehouse(spark, data_dir)
+    wh = IncidentWarehouse(spark, data_dir, root)
     raw = _reloaded_raw(wh)
     checks = warehouse_checks()
     plan = [
@@ -231,11 +272,11 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
         ("dim_location", ["stg_incidents"], lambda c: models.dim_location(c["stg_incidents"])),
         ("dim_offense", ["stg_incidents"], lambda c: models.dim_offense(c["stg_incidents"])),
         ("fct_incidents", ["stg_incidents"], lambda c: models.fact_rows(c["stg_incidents"])),
-        ("snap_offense_categories", ["stg_incidents"], lambda c: _history_run(wh, c["stg_incidents"])),
+        ("snap_offense_categories", ["stg_incidents"], lambda c: _history_run(wh, raw)),
     ]
     candidates: dict[str, DataFrame] = {}
     written: set[str] = set()
-    rows = []
+    rows, results = [], []
     for name, inputs, build in plan:
         if any(i not in written for i in inputs):
             rows.append((name, 0, 0, "skipped"))
@@ -249,7 +290,8 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
         own = [c for c in checks if c.relation == name]
         failed = 0
         if own:
-            report = q.failure_counts(candidates, own).collect()
+            report = q.check_report(spark, candidates, own).collect()
+            results += report
             failed = sum(1 for r in report if r["failures"] > 0)
         if failed:
             rows.append((name, len(own), failed, "failed"))
@@ -257,14 +299,18 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
         wh.publish(name, cand)
         written.add(name)
         rows.append((name, len(own), 0, "published"))
+    wh.publish("check_report", spark.createDataFrame(
+        results, "check_name string, relation string, column_name string, severity string, failures bigint, status string"))
     return spark.createDataFrame(rows, "relation string, checks_run int, checks_failed int, status string")
 
 
-def _history_run(wh: IncidentWarehouse, staged: DataFrame) -> DataFrame:
-    """One snapshot run over the staged rows, stamped with the last ok load's time."""
-    run_ts = wh.pull_log.where(F.col("status") == "ok").agg(F.max("pulled_at")).first()[0]
-    source = scd.snapshot_source(staged, "offense_description", ["offense_category"])
-    return scd.scd2_check_run(None, source, "offense_description", ["offense_category"], run_ts)
+def _history_run(wh: IncidentWarehouse, raw: DataFrame) -> DataFrame:
+    """The stored category history after one snapshot run over the last ok load's own rows."""
+    last = wh.pull_log.where(F.col("status") == "ok").orderBy(F.col("pull_id").desc()).first()
+    landed = models.stage_incidents(raw.where(F.col("pull_id") == last["pull_id"]))
+    source = scd.snapshot_source(landed, "offense_description", ["offense_category"])
+    stored = read_if_exists(wh.spark, wh.path("snap_offense_categories"))
+    return scd.scd2_check_run(stored, source, "offense_description", ["offense_category"], last["pulled_at"])
 
 
 def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:

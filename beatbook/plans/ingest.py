@@ -6,33 +6,41 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.functions.casts import parse_decimal_text, parse_timestamp_text
+from beatbook.operators.dimensional import CALENDAR_TYPES
 from beatbook.plans.marts import IncidentWarehouse
-from beatbook.session import read_table, scratch_path
+from beatbook.session import read_if_exists, read_table, scratch_path
 from beatbook.sources import json_records as jr
 from beatbook.sources import warehouse_io as io
 from beatbook.sources.feed import STATE_COLUMNS
 
 
+RAW_RECORDS = "extract_id bigint, " + ", ".join(f"`{c}` string" for c in jr.RECORD_FIELDS)
+
+
 # ------------------------------------------------------------ paged endpoint
 def counted_pages(pages: DataFrame) -> DataFrame:
     """Per (extract, page): the last response by fetch time, its body parsed.
 
-    Adds ``good`` (status 200 and a JSON array of objects), ``n_records`` and
-    the parsed ``records``.
+    Adds ``good`` (status 200 and a JSON array), ``n_records`` (the array's
+    length) and the parsed ``records``. Written once, so that no later step
+    parses a body again.
     """
     last = pages.groupBy("extract_id", "page_no").agg(
         F.max_by(F.struct("status", "body", "page_limit"), "fetched_at").alias("r")
     ).select("extract_id", "page_no", "r.status", "r.body", "r.page_limit")
     parsed = last.withColumn("p", jr.parse_page_body(F.col("body")))
     good = F.coalesce((F.col("status") == 200) & (F.col("p.kind") == "array"), F.lit(False))
-    return parsed.select(
+    counted = parsed.select(
         "extract_id", "page_no", "status", "page_limit", good.alias("good"),
-        F.when(good, F.size("p.records")).alias("n_records"), F.col("p.records").alias("records"),
+        F.when(good, F.col("p.elements")).alias("n_records"), F.col("p.records").alias("records"),
     )
+    return io.materialize_table(pages.sparkSession, counted, scratch_path(pages.sparkSession, "parsed_pages"))
 
 
 def extract_outcomes(counted: DataFrame) -> DataFrame:
@@ -74,19 +82,30 @@ def extract_records(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return first.select("extract_id", "v.*"), outcomes
 
 
-def ingest_paged_api(spark: SparkSession, data_dir: str) -> DataFrame:
+def replace_raw_records(spark: SparkSession, pages: DataFrame, root: str) -> int:
+    """Replace ``raw_incidents`` below ``root`` with the records of complete extracts.
+
+    Returns their number. Records are spooled as UTF-8 JSON lines first. Without
+    a complete extract nothing is written and the table stays as it was.
+    """
+    records, outcomes = extract_records(pages)
+    if outcomes.where("complete").isEmpty():
+        return 0
+    spool = scratch_path(spark, "api_spool")
+    io.jsonl_write(records, spool)
+    return io.materialize_table(spark, spark.read.schema(RAW_RECORDS).json(spool), f"{root}/raw_incidents").count()
+
+
+def ingest_paged_api(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Raw records of every complete extract of the paged endpoint.
 
-    Records are spooled as UTF-8 JSON lines, then the raw table is replaced
-    with the records of complete extracts; failed extracts give no rows.
+    With a ``root``, the raw table lives there between runs; failed extracts
+    never replace it.
     """
-    records, _ = extract_records(read_table(spark, data_dir, "api_pages"))
-    root = scratch_path(spark, "api_ingest")
-    io.jsonl_write(records, f"{root}/spool")
-    spooled = spark.read.schema("extract_id bigint, " + ", ".join(f"`{c}` string" for c in jr.RECORD_FIELDS)).json(
-        f"{root}/spool"
-    )
-    return io.materialize_table(spark, spooled, f"{root}/raw_incidents")
+    root = root or scratch_path(spark, "api_ingest")
+    replace_raw_records(spark, read_table(spark, data_dir, "api_pages"), root)
+    raw = read_if_exists(spark, f"{root}/raw_incidents")
+    return spark.createDataFrame([], RAW_RECORDS) if raw is None else raw
 
 
 def api_page_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,6 +169,34 @@ def land_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/raw_incidents")
 
 
+def calendar_days(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(days, rejects)`` from the calendar's CSV lines (line_no, line).
+
+    A day has one value for each calendar column, each of the column's type;
+    of several days with one key, the last line counts. Blank lines and the
+    header are neither days nor rejects.
+    """
+    clean = F.regexp_replace("line", "^\uFEFF|\r\\z", "")
+    outside_quotes = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+    fields = F.transform(F.split(clean, outside_quotes, -1), lambda f: F.regexp_replace(f, r'^"(.*)"\z', "$1"))
+    read = lines.select("line_no", "line", clean.alias("clean"), fields.alias("f"))
+    read = read.where((F.trim("clean") != "") & (F.col("f") != F.array(*map(F.lit, CALENDAR_TYPES))))
+    grammar = {"int": r"^[+-]?[0-9]+\z", "date": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z", "boolean": r"^(?i:true|false)\z", "string": r"(?s)^.+\z"}
+    typed = [F.when(F.get("f", F.lit(i)).rlike(grammar[t]), F.get("f", F.lit(i)).try_cast(t)).alias(c) for i, (c, t) in enumerate(CALENDAR_TYPES.items())]
+    read = read.select("line_no", "line", F.size("f").alias("n"), F.struct(*typed).alias("day"))
+    is_day = F.expr(" AND ".join([f"n = {len(CALENDAR_TYPES)}", *(f"day.{c} IS NOT NULL" for c in CALENDAR_TYPES)]))
+    days = read.where(is_day).groupBy("day.date_key").agg(F.max_by("day", "line_no").alias("day")).select("day.*")
+    return days, read.where(~is_day).select("line_no", "line")
+
+
+def load_calendar(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Replace the date dimension with the calendar's CSV file; other lines go to a reject table."""
+    wh = IncidentWarehouse(spark, data_dir, root)
+    days, rejects = calendar_days(read_table(spark, data_dir, "calendar_lines"))
+    wh.publish("calendar_rejects", rejects)
+    return wh.publish("dim_date", days)
+
+
 # ------------------------------------------------------------ warehouse moves
 def port_raw_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the raw table as Parquet and load it by name into a second warehouse.
@@ -190,9 +237,13 @@ def copy_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return io.copy_by_name(spark, files, state.schema, wh.path("raw_incidents_copy")).select(*STATE_COLUMNS)
 
 
-def tolerant_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the source state into a typed table, skipping rows that cannot convert."""
-    wh = IncidentWarehouse(spark, data_dir)
+def tolerant_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Load the source state into a typed table, skipping rows that cannot convert.
+
+    The number of skipped rows is logged, and kept in ``typed_incidents_skipped``
+    beside the table, below ``root`` if one is given.
+    """
+    wh = IncidentWarehouse(spark, data_dir, root)
     keep = ["sys_id", "incident_number", "offense_description", "offense_category",
             "street_address", "ward", "precinct", "council_district"]
     kept, rejected = io.tolerant_cast(
@@ -208,7 +259,8 @@ def tolerant_load(spark: SparkSession, data_dir: str) -> DataFrame:
                       "offense_description", "offense_category", "street_address", "ward", "precinct",
                       "council_district")
     table = wh.publish("typed_incidents", out)
-    wh.publish("typed_incidents_skipped", rejected.agg(F.count(F.lit(1)).alias("skipped_rows")))
+    skipped = wh.publish("typed_incidents_skipped", rejected.agg(F.count(F.lit(1)).alias("skipped_rows")))
+    logging.getLogger(__name__).info("skipped %d rows that do not convert", skipped.first()[0])
     return table
 
 

@@ -21,6 +21,7 @@ from beatbook.operators.dimensional import calendar
 from beatbook.plans import models
 from beatbook.session import read_table, scratch_path
 from beatbook.sources.feed import source_state
+from beatbook.sources.warehouse_io import with_comments
 
 
 class IncidentWarehouse:
@@ -68,16 +69,16 @@ class IncidentWarehouse:
         if name not in self._published:
             builders = {
                 "raw_incidents": lambda: self.state(),
-                "stg_incidents": lambda: self._store("stg_incidents", models.stage_incidents(self.state())),
+                "stg_incidents": lambda: self.store("stg_incidents", models.stage_incidents(self.state())),
                 "dim_date": lambda: calendar(self.spark),
-                "dim_location": lambda: self._store("dim_location", models.dim_location(self.table("stg_incidents"))),
-                "dim_offense": lambda: self._store("dim_offense", models.dim_offense(self.table("stg_incidents"))),
+                "dim_location": lambda: self.store("dim_location", models.dim_location(self.table("stg_incidents"))),
+                "dim_offense": lambda: self.store("dim_offense", models.dim_offense(self.table("stg_incidents"))),
                 "fct_incidents": lambda: models.fact_rows(self.table("stg_incidents")),
             }
             self._published[name] = builders[name]()
         return self._published[name]
 
-    def _store(self, name: str, df: DataFrame) -> DataFrame:
+    def store(self, name: str, df: DataFrame) -> DataFrame:
         """Write a relation that several steps read, by column, apart from the published tables."""
         path = self.path(f"_shared/{name}-{uuid.uuid4().hex[:8]}")
         df.write.parquet(path)
@@ -85,7 +86,7 @@ class IncidentWarehouse:
 
     def build(self, name: str) -> DataFrame:
         """Rebuild table ``name`` under the warehouse root and return it read back."""
-        return self.publish(name, self.table(name))
+        return self.publish(name, with_comments(self.table(name), models.MART_DESCRIPTIONS.get(name, {})))
 
     @property
     def raw(self) -> DataFrame:

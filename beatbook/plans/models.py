@@ -60,6 +60,42 @@ FACT_COLUMNS = [
     "incident_count",
 ]
 
+# Descriptions of the marts' columns, stored with the tables.
+MART_DESCRIPTIONS = {
+    "dim_date": {
+        "date_key": "The day as a number, YYYYMMDD.",
+        "full_date": "The day.",
+        "year": "Calendar year.",
+        "quarter": "Quarter of the year, 1 to 4.",
+        "month_num": "Month of the year, 1 to 12.",
+        "month_name": "English name of the month.",
+        "day_of_month": "Day of the month, from 1.",
+        "day_of_week": "Day of the week, 1 (Monday) to 7.",
+        "day_name": "English name of the weekday.",
+        "is_weekend": "Whether the day is a Saturday or a Sunday.",
+        "week_of_year": "ISO week of the year.",
+    },
+    "dim_location": {
+        "location_key": "Hash of ward, precinct and council district; the fact refers to it.",
+        **{c: STAGED_DESCRIPTIONS[c] for c in LOCATION_COLUMNS},
+    },
+    "dim_offense": {
+        "offense_key": "Hash of category and description; the fact refers to it.",
+        **{c: STAGED_DESCRIPTIONS[c] for c in OFFENSE_COLUMNS},
+    },
+    "fct_incidents": {
+        "incident_id": STAGED_DESCRIPTIONS["incident_id"],
+        "date_key": "Day of the offense in dim_date; NULL if its date is not known.",
+        "location_key": "Place of the offense in dim_location.",
+        "offense_key": "Kind of the offense in dim_offense.",
+        "offense_datetime": STAGED_DESCRIPTIONS["offense_datetime"],
+        "latitude": STAGED_DESCRIPTIONS["latitude"],
+        "longitude": STAGED_DESCRIPTIONS["longitude"],
+        "street_address": STAGED_DESCRIPTIONS["street_address"],
+        "incident_count": "Always 1; sum it to count incidents.",
+    },
+}
+
 TEXT_COLUMNS = [
     "offense_description",
     "offense_category",

@@ -307,3 +307,39 @@ def column_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     # An empty source still has its columns.
     names = spark.range(1).select(F.explode(F.array(*map(F.lit, cols))).alias("column_name"))
     return names.join(profile, "column_name", "left").na.fill(0)
+
+
+EARTH_METRES = 6_371_000
+
+
+def near_repeats(incidents: DataFrame, metres: int = 200, days: int = 14) -> DataFrame:
+    """Add to each incident how many others happened close by shortly before it.
+
+    incidents: offense_datetime, latitude and longitude, none null. Adds
+    earlier_nearby and last_earlier. Points are placed in cubes of twice the
+    distance around the Earth's centre and in periods of twice the time, so an
+    incident looks into the few cubes within reach, at any latitude. Incidents
+    of equal time and place are one counted point.
+    """
+    at = ["offense_datetime", "latitude", "longitude"]
+    lat, lon = F.radians("latitude"), F.radians("longitude")
+    axes = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
+    points = incidents.groupBy(*at).agg(F.count("*").alias("n")).select("*", *[(EARTH_METRES * v).alias(c) for c, v in axes.items()])
+    cube = lambda value: f"cast(floor(({value}) / {2 * metres}) AS bigint)"
+    period = lambda value: f"floor(timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', {value}) / {2 * days * 86400})"
+    earlier = points.selectExpr("offense_datetime AS then", "latitude AS lat", "longitude AS lon", "n", *[f"{cube(c)} AS c{c}" for c in axes], f"{period('offense_datetime')} AS ct")
+    reach = points.select(*at, "x", "y", "z", F.expr(f"explode(sequence({period(f'offense_datetime - INTERVAL {days} DAYS')}, {period('offense_datetime')}))").alias("ct"))
+    for c in axes:  # a metre more than the distance, against rounding
+        reach = reach.withColumn(f"c{c}", F.expr(f"explode(sequence({cube(f'{c} - {metres + 1}')}, {cube(f'{c} + {metres + 1}')}))"))
+    near = reach.drop("x", "y", "z").join(earlier, ["cx", "cy", "cz", "ct"]).where(f"then < offense_datetime AND then >= offense_datetime - INTERVAL {days} DAYS")
+    half = "pow(sin(radians(lat - latitude) / 2), 2) + cos(radians(lat)) * cos(radians(latitude)) * pow(sin(radians(lon - longitude) / 2), 2)"
+    near = near.where(f"2 * {EARTH_METRES} * asin(least(1, sqrt({half}))) <= {metres}")
+    found = near.groupBy(*at).agg(F.sum("n").alias("earlier_nearby"), F.max("then").alias("last_earlier"))
+    return incidents.join(found, at, "left").select(*incidents.columns, F.coalesce("earlier_nearby", F.lit(0)).cast("bigint").alias("earlier_nearby"), "last_earlier")
+
+
+def near_repeat_burglaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each burglary with those that came up to two weeks before it within 200 metres."""
+    staged = IncidentWarehouse(spark, data_dir).staged_view()
+    burglaries = staged.where("offense_category = 'burglary' AND offense_datetime IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL")
+    return near_repeats(burglaries.select("incident_id", "offense_datetime", "latitude", "longitude"))

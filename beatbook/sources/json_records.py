@@ -27,6 +27,7 @@ RECORD_STRUCT = T.StructType([T.StructField(c, T.StringType()) for c in RECORD_F
 LINE_RESULT = T.StructType([T.StructField("kind", T.StringType()), *RECORD_STRUCT.fields])
 BODY_RESULT = T.StructType([
     T.StructField("kind", T.StringType()),
+    T.StructField("elements", T.IntegerType()),
     T.StructField("records", T.ArrayType(T.StructType([
         T.StructField("record_text", T.StringType()), *RECORD_STRUCT.fields
     ]))),
@@ -43,11 +44,10 @@ def loads_keep_numbers(text: str):
 
 
 def _text(v) -> str | None:
-    if v is None or isinstance(v, str):
-        return v
+    """A scalar as text; nested objects and arrays have no place in a raw column."""
     if isinstance(v, bool):
         return "true" if v else "false"
-    return json.dumps(v, ensure_ascii=False)
+    return v if isinstance(v, str) else None
 
 
 def record_values(obj: dict) -> list[str | None]:
@@ -66,7 +66,7 @@ def classify_line(line: str | None) -> tuple[str, list[str | None]]:
         return "blank", [None] * len(RECORD_FIELDS)
     try:
         obj = loads_keep_numbers(line)
-    except ValueError:
+    except (ValueError, RecursionError):  # broken, or nested too deeply to read
         return "reject", [None] * len(RECORD_FIELDS)
     if not isinstance(obj, dict):
         return "reject", [None] * len(RECORD_FIELDS)
@@ -82,30 +82,32 @@ def parse_record_line(lines: pd.Series) -> pd.DataFrame:
     return frame
 
 
-def parse_body(body: str | None) -> tuple[str, list[dict] | None]:
-    """``('array', records)`` for a JSON array of objects, else ``('other', None)``."""
-    if body is None:
-        return "other", None
+def parse_body(body: str | None) -> tuple[str, int | None, list[dict] | None]:
+    """``('array', elements, records)`` for a JSON array, else ``('other', None, None)``.
+
+    Elements that are not objects count as elements, so that the page still
+    counts as full, but give no record.
+    """
     try:
-        arr = loads_keep_numbers(body)
-    except ValueError:
-        return "other", None
+        arr = None if body is None else loads_keep_numbers(body)
+    except (ValueError, RecursionError):
+        arr = None
     if not isinstance(arr, list):
-        return "other", None
+        return "other", None, None
     recs = []
     for obj in arr:
         if not isinstance(obj, dict):
-            return "other", None
+            continue
         text = json.dumps(obj, sort_keys=True, ensure_ascii=False)
         recs.append({"record_text": text, **dict(zip(RECORD_FIELDS, record_values(obj)))})
-    return "array", recs
+    return "array", len(arr), recs
 
 
 @F.pandas_udf(BODY_RESULT)
 def parse_page_body(bodies: pd.Series) -> pd.DataFrame:
     """Vectorised: each page body to its kind and the records it holds."""
     out = [parse_body(b) for b in bodies]
-    return pd.DataFrame({"kind": [k for k, _ in out], "records": [r for _, r in out]})
+    return pd.DataFrame({"kind": [k for k, _, _ in out], "elements": pd.array([n for _, n, _ in out], "Int32"), "records": [r for _, _, r in out]})
 
 
 def strip_bom(line: Column) -> Column:

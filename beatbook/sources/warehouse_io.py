@@ -16,13 +16,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def with_comments(df: DataFrame, descriptions: dict[str, str]) -> DataFrame:
+    """Give columns their descriptions; Parquet files keep them."""
+    return df.select(*[
+        F.col(c).alias(c, metadata={"comment": descriptions[c]}) if c in descriptions else F.col(c) for c in df.columns
+    ])
+
+
 def publish_view(spark: SparkSession, name: str, df: DataFrame, descriptions: dict[str, str] | None = None) -> DataFrame:
     """Publish ``df`` as an always-fresh temporary view, with column comments."""
     if descriptions:
-        df = df.select(*[
-            F.col(c).alias(c, metadata={"comment": descriptions[c]}) if c in descriptions else F.col(c)
-            for c in df.columns
-        ])
+        df = with_comments(df, descriptions)
     df.createOrReplaceTempView(name)
     return spark.table(name)
 

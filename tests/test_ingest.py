@@ -62,6 +62,23 @@ def test_record_values_keep_number_text_and_prefer_lower_case_keys():
         assert jr.classify_line(blank)[0] == "blank"
 
 
+def test_nested_values_and_unreadable_lines():
+    kind, values = jr.classify_line('{"ward": {"no": 7}, "precinct": ["east"], "latitude": 36.10}')
+    got = dict(zip(jr.RECORD_FIELDS, values))
+    assert kind == "record" and got["ward"] is None and got["precinct"] is None and got["latitude"] == "36.10"
+    assert jr.classify_line('{"ward": ' + "[" * 200_000)[0] == "reject"
+    assert jr.parse_body("[" * 200_000) == ("other", None, None)
+
+
+def test_raw_table_changes_only_with_a_complete_extract(spark, tmp_path):
+    root = str(tmp_path)
+    body = json.dumps([_rec(1), "no record"])
+    complete = _pages(spark, [(1, 0, 200, body), (1, 1, 200, "[]")])  # the first page is full
+    assert ingest.replace_raw_records(spark, complete, root) == 1
+    assert ingest.replace_raw_records(spark, _pages(spark, [(2, 0, 500, None)]), root) == 0
+    assert [r.extract_id for r in spark.read.parquet(f"{root}/raw_incidents").collect()] == [1]
+
+
 def test_landed_lines_split_into_records_and_quarantine(spark):
     lines = [
         "\ufeff" + json.dumps(_rec(1, latitude="36.1")),
