@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.llm.tables import stored
@@ -30,32 +30,40 @@ def connected(links: DataFrame) -> DataFrame:
         links = stored(moved.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct(), "links")
 
 
-def bucket_groups(members: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def bucket_groups(members: DataFrame, sketches: DataFrame, near: Callable[[str, str], Column], confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Groups of nodes that share a bucket and that ``confirm`` links.
 
-    members: (bucket, node), distinct. confirm takes candidate pairs (a, b) and
-    returns those that are links. Returns (node, root) for nodes with a link.
+    members: (bucket, node), distinct. sketches: (node, sketch), a small summary
+    of every node. near tells from the names of two sketches whether their nodes
+    may be linked; other pairs never leave the join. confirm takes the remaining
+    pairs (a, b) and returns those that are links. Returns (node, root) for nodes
+    with a link.
 
     First, every member of a bucket is compared with the bucket's most central
     member, the one that meets most others over all its buckets; copies of one
     original all link to it. Then only pairs that are still in different groups
-    are compared, so that no link between groups is missed and a bucket of
-    thousands of copies costs thousands of comparisons, not millions.
+    are compared, so that no link between groups is missed. Members of a bucket's
+    largest group stand on one side of that join only, so thousands of copies
+    are compared with the few strangers among them, not with each other.
     """
     members = members.repartition("bucket")  # one shuffle serves the count and the join
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     shared = stored(members.join(sizes, "bucket"), "bucket-members")
     centrality = shared.groupBy("node").agg(F.sum("n").alias("meets"))
-    hubs = shared.select("bucket", "node").join(centrality, "node").groupBy("bucket").agg(F.max(F.struct("meets", "node")).alias("hub")).select("bucket", F.col("hub.node").alias("hub"))
-    spokes = shared.join(hubs, "bucket").where("node != hub").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
-    links = stored(confirm(spokes), "hub-links")
+    shared = stored(shared.select("bucket", "node").join(centrality.join(sketches, "node"), "node"), "sketched-members")
+    hubs = shared.groupBy("bucket").agg(F.max(F.struct("meets", "node", "sketch")).alias("hub"))
+    spokes = shared.join(hubs, "bucket").where(F.col("node") != F.col("hub.node")).where(near("sketch", "hub.sketch"))
+    links = stored(confirm(spokes.select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")).distinct()), "hub-links")
     groups = connected(links)
 
-    placed = shared.select("bucket", "node").join(groups, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
-    mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("bucket")
-    placed = stored(placed.join(mixed, "bucket"), "mixed-buckets")
-    rest = placed.alias("x").join(placed.alias("y"), F.expr("x.bucket = y.bucket AND x.root < y.root"))
-    rest = rest.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+    placed = shared.join(groups, "node", "left").select("bucket", "node", "sketch", F.coalesce("root", "node").alias("root"))
+    counts = placed.groupBy("bucket", "root").agg(F.count("*").alias("n"))
+    mixed = counts.groupBy("bucket").agg(F.max(F.struct("n", "root")).alias("largest"), F.count("*").alias("groups")).where("groups > 1")
+    placed = stored(placed.join(mixed.select("bucket", F.col("largest.root").alias("main")), "bucket"), "mixed-buckets")
+    rest = placed.where("root != main").alias("x").join(
+        placed.alias("y"), F.expr("x.bucket = y.bucket AND (y.root = y.main OR x.root < y.root)") & near("x.sketch", "y.sketch")
+    )
+    rest = rest.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).where("a != b").distinct()
     more = stored(confirm(rest), "group-links")
     if more.isEmpty():
         return groups

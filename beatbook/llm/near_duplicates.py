@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.llm.groups import bucket_groups
@@ -122,7 +122,7 @@ def with_sets(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(sets, f"{kept}, shingles array<bigint>")
 
 
-def estimated_similarity(a: str, b: str) -> F.Column:
+def estimated_similarity(a: str, b: str) -> Column:
     """Similarity of two packed signatures, without the minima that agree by chance."""
     width = -(-MINIMA // 64)
     differing = " + ".join(
@@ -151,11 +151,12 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
         rows.where("n_shingles > 0").groupBy("set_key").agg(F.min("row").alias("node"), F.min("doc_id").alias("first_id")), "equal-sets"
     )
     nodes = rows.join(classes.select(F.col("node").alias("row")), "row", "left_semi").withColumnRenamed("row", "node")
-    planes = nodes.select("node", "planes")
+
+    def near(x: str, y: str) -> Column:
+        return estimated_similarity(x, y) >= LEAST_ESTIMATE
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(planes.toDF("a", "x"), "a").join(planes.toDF("b", "y"), "b")
-        likely = stored(both.where(estimated_similarity("x", "y") >= LEAST_ESTIMATE).select("a", "b"), "likely-pairs")
+        likely = stored(pairs, "likely-pairs")
         needed = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         named = nodes.select("node", "doc_id", "text_key").join(needed, "node").groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).agg(F.min("node").alias("node"))
         found = texts.join(named, F.expr("doc_id <=> id AND text_key = key")).select("node", "text").dropDuplicates(["node"])
@@ -164,7 +165,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
         return compared.where(f"100 * common >= {PERCENT} * (n + m - common)").select("a", "b")
 
     members = nodes.select(F.explode("bands").alias("bucket"), "node")
-    groups = bucket_groups(members, confirm)
+    groups = bucket_groups(members, nodes.select("node", F.col("planes").alias("sketch")), near, confirm)
     placed = classes.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     names = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = placed.join(names, "root").select("set_key", "component_id")
