@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from beatbook.functions.casts import parse_decimal_text, parse_timestamp_text
 from beatbook.operators.dimensional import CALENDAR_TYPES
+from beatbook.plans import models
 from beatbook.plans.marts import IncidentWarehouse
 from beatbook.session import read_if_exists, read_table, scratch_path
 from beatbook.sources import json_records as jr
@@ -264,32 +265,30 @@ def tolerant_load(spark: SparkSession, data_dir: str, root: str | None = None) -
     return table
 
 
-def live_api_scan(spark: SparkSession, data_dir: str, fail_every: int = 3) -> DataFrame:
-    """Drain the paged endpoint in parallel, one partition per page, with retries.
+def build_from_downloads(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The incident fact from paged downloads that hold every record the server counted.
 
-    Each complete download run recorded in ``api_pages`` is served as an
-    endpoint (its first request for every ``fail_every``-th page fails, so
-    the scan must retry); the scan counts, plans one partition per page,
-    fetches in ``:id`` order on the executors and keeps the newest version
-    of every source row.
+    A download is accepted if it is complete and has as many records as the
+    server's latest count for it; ``download_audit`` lists all with both numbers.
+    Of a source row in several downloads the newest version stays. Records without
+    a row id go to ``downloads_without_id``. Without an accepted download, the raw
+    table below ``root`` stays as it was.
     """
-    from beatbook.sources.paged_api import latest_by_id, read_paged_api
-
-    pages = read_table(spark, data_dir, "api_pages")
-    outcomes = extract_outcomes(counted_pages(pages))
-    limits = pages.groupBy("extract_id").agg(F.max("page_limit").alias("page_limit"))
-    runs = outcomes.where("complete").join(limits, "extract_id").select("extract_id", "page_limit").collect()
-    path = f"{data_dir.rstrip('/')}/api_pages.parquet"
-    out = None
-    for r in sorted(runs):
-        recs = read_paged_api(
-            spark, "beatbook.sources.paged_api:RecordedEndpoint",
-            {"pages_path": path, "extract_id": r["extract_id"], "fail_every": fail_every},
-            page_limit=r["page_limit"],
-        )
-        part = latest_by_id(recs).select(F.lit(r["extract_id"]).cast("bigint").alias("extract_id"),
-                                         *jr.RECORD_FIELDS)
-        out = part if out is None else out.unionByName(part)
-    if out is None:
-        return spark.createDataFrame([], "extract_id bigint, " + ", ".join(f"`{c}` string" for c in jr.RECORD_FIELDS))
-    return out
+    wh = IncidentWarehouse(spark, data_dir, root)
+    records, outcomes = extract_records(read_table(spark, data_dir, "api_pages"))
+    expected = read_table(spark, data_dir, "api_counts").where("status = 200").groupBy("extract_id").agg(
+        F.max_by("record_count", "counted_at").alias("expected_records"))
+    found = records.groupBy("extract_id").agg(F.count("*").alias("records"))
+    audit = outcomes.select("extract_id", "complete").join(found, "extract_id", "left").na.fill(0, ["records"]).join(expected, "extract_id", "left")
+    audit = wh.publish("download_audit", audit.withColumn("accepted", F.expr("complete AND records <=> expected_records")))
+    accepted = audit.where("accepted").select("extract_id")
+    if not accepted.isEmpty():
+        taken = records.join(accepted, "extract_id")
+        wh.publish("downloads_without_id", taken.where("sys_id IS NULL"))
+        values = F.struct(*[c for c in taken.columns if c != "sys_id"])
+        newest = taken.where("sys_id IS NOT NULL").groupBy("sys_id").agg(F.max_by(values, F.struct("sys_updated_at", "extract_id")).alias("v"))
+        wh.publish("downloaded_incidents", newest.select("sys_id", "v.*"))
+    raw = read_if_exists(spark, wh.path("downloaded_incidents"))
+    raw = spark.createDataFrame([], RAW_RECORDS) if raw is None else raw
+    facts = models.fact_rows(models.stage_incidents(raw, extra=["sys_id"]), extra=["sys_id"])
+    return wh.publish("fct_downloaded_incidents", facts.select("sys_id", *models.FACT_COLUMNS))

@@ -20,9 +20,10 @@ from beatbook.operators.analytics import (
 )
 from beatbook.operators.analytics import pivot_counts, rolling_sum_by_day, top_n
 from beatbook.operators.dimensional import date_spine_from, star_join
+from beatbook.plans.loads import completed_loads
 from beatbook.plans.marts import IncidentWarehouse
 from beatbook.plans.models import fact_rows, stage_incidents
-from beatbook.sources.feed import RECORD_COLUMNS
+from beatbook.sources.feed import RECORD_COLUMNS, ok_feed
 
 YEARS = list(range(2019, 2026))
 # Dates after the last load are typing errors (such as year 2202).
@@ -343,3 +344,32 @@ def near_repeat_burglaries(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = IncidentWarehouse(spark, data_dir).staged_view()
     burglaries = staged.where("offense_category = 'burglary' AND offense_datetime IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL")
     return near_repeats(burglaries.select("incident_id", "offense_datetime", "latitude", "longitude"))
+
+
+def revised_monthly_figures(spark: SparkSession, data_dir: str, first: dt.date = dt.date(2024, 1, 1), last: dt.date = dt.date(2025, 11, 1)) -> DataFrame:
+    """Monthly incidents per category as first published and as they stand now.
+
+    A month is published with the first completed load after its end. Each version
+    of a source row counts for the month it names if it was the newest when that
+    month was published; ``reported_later`` counts rows that no load had landed then.
+    """
+    wh = IncidentWarehouse(spark, data_dir)
+    loads, published, month = completed_loads(wh.pull_log), [], first
+    while month <= last:
+        following = dt.date(month.year + month.month // 12, month.month % 12 + 1, 1)
+        with_load = next((pull for pull, at in loads if at.date() >= following), None)
+        if with_load is not None:
+            published.append((month.year * 100 + month.month, with_load))
+        month = following
+    months = spark.createDataFrame(published, "offense_month int, published_with bigint")
+    history = Window.partitionBy("sys_id").orderBy("pull_id")
+    versions = ok_feed(wh.feed, wh.pull_log).dropDuplicates(["sys_id", "pull_id"])
+    versions = versions.withColumn("next_load", F.lead("pull_id").over(history)).withColumn("first_load", F.first("pull_id").over(history))
+    staged = stage_incidents(versions, extra=["pull_id", "next_load", "first_load"])
+    dated = staged.withColumn("offense_month", F.expr("year(offense_date) * 100 + month(offense_date)")).join(F.broadcast(months), "offense_month")
+    figures = dated.groupBy("offense_month", "offense_category").agg(
+        F.expr("count_if(pull_id <= published_with AND (next_load IS NULL OR next_load > published_with))").alias("published"),
+        F.expr("count_if(next_load IS NULL)").alias("current"),
+        F.expr("count_if(next_load IS NULL AND first_load > published_with)").alias("reported_later"),
+    )
+    return figures.where("published > 0 OR current > 0")

@@ -10,6 +10,7 @@ cannot take the target types).
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,14 +87,14 @@ def copy_by_name(spark: SparkSession, files: list[str], target: T.StructType, ta
                  mode: str = "overwrite") -> DataFrame:
     """Bulk-load Parquet files into one table, matching columns by name without case.
 
-    Files are read one schema at a time (their column names differ), aligned
-    to the target and unioned, then written in one job.
+    Files of one schema are read together, so the plan grows with the number of
+    different schemas, not of files; all are written in one job.
     """
-    parts = [align_by_name(spark.read.parquet(p), target) for p in files]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    out.write.mode(mode).parquet(table_path)
+    same: dict[str, list[str]] = {}
+    for path in files:
+        same.setdefault(spark.read.parquet(path).schema.json(), []).append(path)
+    parts = [align_by_name(spark.read.parquet(*paths), target) for paths in same.values()]
+    reduce(DataFrame.unionByName, parts).write.mode(mode).parquet(table_path)
     return spark.read.parquet(table_path)
 
 

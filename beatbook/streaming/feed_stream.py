@@ -1,11 +1,10 @@
-"""The incident feed as a stream: one micro-batch per landed load.
-
-Loads are landed as one Parquet file each, in pull order, and read with
-Structured Streaming's file source one file per trigger, so every
-micro-batch is exactly one load. ``foreachBatch`` handlers apply the load to
-stored tables; each handler writes versioned tables named by the batch id
-and records them in a small progress table, so a batch replayed after a
-restart rewrites the same version instead of applying the load twice.
+"""The incident feed as a stream of loads.
+
+The loader writes one small marker file for each load when its rows have landed.
+Structured Streaming reads the markers in order; the ``foreachBatch`` handlers read
+the rows of the marked loads in parallel from the feed and bring a stored table up
+to the newest one. The table's commit log tells which loads it holds, so a
+micro-batch that runs again after a restart applies nothing twice.
 """
 
 from __future__ import annotations
@@ -15,31 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from beatbook.functions.casts import parse_timestamp_text
-from beatbook.operators.fact_table import MonthlyFactTable
 from beatbook.plans import models
 from beatbook.plans.loads import FactJob
 from beatbook.plans.marts import IncidentWarehouse
-from beatbook.session import read_table, scratch_path
-from beatbook.sources.feed import STATE_COLUMNS, latest_versions
-
-def land_loads(spark: SparkSession, feed: DataFrame, pull_log: DataFrame, landing_dir: str) -> list[int]:
-    """Land each load's rows as one file, in pull order, as the loader would.
-
-    Returns the pull ids landed. Loads with no rows land an empty file so the
-    stream still sees them. The feed is scanned in parallel (the pull filter
-    reaches the Parquet reader) and only the load's own rows meet in the one
-    writing task; ``coalesce(1)`` would run the whole scan in that task.
-    """
-    pulls = sorted(r["pull_id"] for r in pull_log.select("pull_id").collect())
-    for p in pulls:
-        rows = feed.where(F.col("pull_id") == p).repartition(1)
-        rows.write.mode("overwrite").parquet(f"{landing_dir}/load-{p:08d}")
-    return pulls
-
-
-def land_loads_partitioned(feed: DataFrame, landing_dir: str) -> None:
-    """Land every load in one job, one folder per load (arrival order not kept)."""
-    feed.repartition("pull_id").write.mode("overwrite").partitionBy("pull_id").parquet(landing_dir)
+from beatbook.session import scratch_path
+from beatbook.sources.feed import latest_versions, ok_feed
+from beatbook.sources.versioned_table import VersionedTable
 
 
 def read_loads(spark: SparkSession, landing_dir: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
@@ -52,119 +32,37 @@ def read_loads(spark: SparkSession, landing_dir: str, schema: T.StructType, file
     )
 
 
-class Snapshots:
-    """Table versions named by micro-batch id; a version counts once its write committed.
-
-    A replayed batch rewrites its own version, so applying a batch twice is
-    harmless; a version left half-written by a crash has no success marker
-    and is ignored.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-        self.last: tuple[int, str] | None = None
-
-    def path(self, batch_id: int) -> str:
-        return f"{self.root}/v-{batch_id:08d}"
-
-    def committed(self, batch_id: int) -> bool:
-        try:
-            self.spark.read.text(f"{self.path(batch_id)}/_SUCCESS")
-            return True
-        except Exception:
-            return False
-
-    def latest_before(self, batch_id: int) -> str | None:
-        if self.last is not None and self.last[0] < batch_id:
-            return self.last[1]
-        for b in range(batch_id - 1, -1, -1):
-            if self.committed(b):
-                self.last = (b, self.path(b))
-                return self.last[1]
-        return None
-
-    def write(self, batch_id: int, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(self.path(batch_id))
-        self.last = (batch_id, self.path(batch_id))
-
-    def current(self, last_batch: int) -> DataFrame | None:
-        """The newest committed version up to ``last_batch``."""
-        path = self.latest_before(last_batch + 1)
-        return self.spark.read.parquet(path) if path else None
-
-
-class FactStreamHandler:
-    """``foreachBatch`` handler: one incremental fact run per completed load.
-
-    Loads land one file each in pull order and the stream takes one file per
-    trigger, so micro-batch ``i`` is the ``i``-th landed load (``order``);
-    a load with no rows still gets its run. The load's rows are staged and
-    stored by offense month, then applied to the month-partitioned fact in
-    place (:class:`~beatbook.operators.fact_table.MonthlyFactTable`), so a
-    weekly run rewrites only the months it touches.
-    """
-
-    def __init__(self, spark: SparkSession, pull_log: DataFrame, root: str, order: list[int]):
-        self.spark = spark
-        self.order = order
-        self.status = {r["pull_id"]: (r["status"], r["pulled_at"]) for r in pull_log.collect()}
-        self.table = MonthlyFactTable(spark, f"{root}/fct_incidents", models.FACT_COLUMNS)
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        pull = self.order[batch_id] if batch_id < len(self.order) else None
-        if pull is None or self.status.get(pull, ("unknown",))[0] != "ok":
-            return
-        rows = batch.select(*STATE_COLUMNS).dropDuplicates(["sys_id"])
-        staged = models.fact_rows(models.stage_incidents(rows, extra=["sys_id"]), extra=["sys_id"])
-        staged = staged.withColumn("offense_month", F.floor(F.col("date_key") / 100).cast("int"))
-        self.table.land_versions(staged, pull)
-        self.table.apply_load(pull, self.status[pull][1])
-
-
 class DailyCountStreamHandler:
     """``foreachBatch`` handler keeping daily counts by each row's latest version.
 
-    A source row moves from the day of its previous version to the day of its
-    new one, so corrections and late rows of any age update earlier days. A
-    version older than the one already counted is ignored, so the result
-    does not depend on how loads are grouped into micro-batches.
+    A source row moves from the day of its previous version to the day of its new
+    one, so corrections and late rows of any age update earlier days. Previous
+    versions are looked up in the feed, only for rows that the new loads hold.
     """
 
-    def __init__(self, spark: SparkSession, pull_log: DataFrame, root: str):
-        self.spark = spark
-        self.ok = sorted(r["pull_id"] for r in pull_log.where(F.col("status") == "ok").collect())
-        self.state = Snapshots(spark, f"{root}/row_dates")
-        self.counts = Snapshots(spark, f"{root}/daily_counts")
+    def __init__(self, wh: IncidentWarehouse, root: str):
+        self.wh = wh
+        self.table = VersionedTable(wh.spark, root)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(F.col("pull_id").isin(self.ok))
-        newest = latest_versions(rows.select("sys_id", "pull_id", "offense_date"))
-        staged = newest.select("sys_id", "pull_id", parse_timestamp_text("offense_date").cast("date")
-                               .alias("offense_date"))
-        prev_state = self.state.latest_before(batch_id)
-        prev_counts = self.counts.latest_before(batch_id)
-        if prev_state:
-            old = self.spark.read.parquet(prev_state)
-            state = latest_versions(old.unionByName(staged))
-            changed = staged.join(old.select("sys_id", F.col("pull_id").alias("_op"),
-                                             F.col("offense_date").alias("_od")), "sys_id", "left")
-            changed = changed.where(F.col("_op").isNull() | (F.col("pull_id") > F.col("_op")))
+        newest = batch.agg(F.max("id")).first()[0]
+        last = self.table.last_commit()
+        if newest is None or (last and newest <= last[0]):
+            return
+        rows = ok_feed(self.wh.feed, self.wh.pull_log, newest).select("sys_id", "pull_id", "offense_date")
+        if last:
+            new = latest_versions(rows.where(F.col("pull_id") > last[0]))
+            old = latest_versions(rows.where(F.col("pull_id") <= last[0]).join(new.select("sys_id"), "sys_id", "left_semi"))
+            changes = self._days(new, 1).unionByName(self._days(old, -1)).unionByName(
+                self.table.current().withColumnRenamed("incidents", "n"))
         else:
-            state = staged
-            changed = staged.select("*", F.lit(None).cast("bigint").alias("_op"),
-                                    F.lit(None).cast("date").alias("_od"))
-        deltas = changed.select(F.explode(F.array(
-            F.struct(F.col("offense_date").alias("d"), F.lit(1).alias("n")),
-            F.struct(F.col("_od").alias("d"), F.lit(-1).alias("n")),
-        )).alias("x")).select("x.*").where(F.col("d").isNotNull())
-        if prev_counts:
-            deltas = deltas.unionByName(self.spark.read.parquet(prev_counts).select(
-                F.col("offense_date").alias("d"), F.col("incidents").alias("n")))
-        counts = deltas.groupBy(F.col("d").alias("offense_date")).agg(
-            F.sum("n").cast("bigint").alias("incidents")).where(F.col("incidents") != 0)
-        self.state.write(batch_id, state)
-        self.counts.write(batch_id, counts)
+            changes = self._days(latest_versions(rows), 1)
+        counts = changes.where("offense_date IS NOT NULL").groupBy("offense_date").agg(F.sum("n").alias("incidents"))
+        self.table.commit(newest, self.table.write(newest, counts.where("incidents > 0")))
+
+    @staticmethod
+    def _days(versions: DataFrame, n: int) -> DataFrame:
+        return versions.select(parse_timestamp_text("offense_date").cast("date").alias("offense_date"), F.lit(n).cast("bigint").alias("n"))
 
 
 def run_stream(stream: DataFrame, handler, checkpoint: str, query_name: str) -> int:
@@ -220,14 +118,17 @@ def stream_fct_upsert(spark: SparkSession, data_dir: str, loads_per_batch: int =
     return job.current().select(*models.FACT_COLUMNS)
 
 
-def stream_daily_counts(spark: SparkSession, data_dir: str, files_per_batch: int = 16) -> DataFrame:
-    """Daily incident counts kept current as loads stream in, corrections included."""
-    root = scratch_path(spark, "daily_stream")
-    feed = read_table(spark, data_dir, "incident_feed")
-    pull_log = read_table(spark, data_dir, "pull_log")
-    land_loads_partitioned(feed, f"{root}/landing")
-    stream = spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", files_per_batch).parquet(
-        f"{root}/landing")
-    handler = DailyCountStreamHandler(spark, pull_log, root)
-    last = run_stream(stream, handler, f"{root}/_checkpoint", "daily_counts_stream")
-    return handler.counts.current(last)
+def stream_daily_counts(spark: SparkSession, data_dir: str, loads_per_batch: int = 16, root: str | None = None) -> DataFrame:
+    """Daily incident counts kept current as loads stream in, corrections included.
+
+    With a ``root``, the counts and the stream's progress live there, and a restart
+    takes up only new loads.
+    """
+    wh = IncidentWarehouse(spark, data_dir)
+    handler = DailyCountStreamHandler(wh, f"{root or scratch_path(spark, 'daily_stream')}/daily_counts")
+    markers = f"{scratch_path(spark, 'markers')}" if root is None else f"{root}/markers"
+    mark_loads(spark, wh.pull_log, markers)
+    stream = read_loads(spark, markers, spark.range(1).schema, loads_per_batch)
+    run_stream(stream, handler, f"{handler.table.root}-progress", "daily_counts_stream")
+    counts = handler.table.current()
+    return spark.createDataFrame([], "offense_date date, incidents bigint") if counts is None else counts

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from beatbook.plans import ingest
 from beatbook.sources import json_records as jr
+from beatbook.sources.paged_api import latest_by_id, read_paged_api
 
 PAGE_SCHEMA = ("extract_id bigint, page_no int, page_offset bigint, page_limit int, status int, "
                "fetched_at timestamp_ntz, body string")
@@ -106,7 +107,10 @@ def test_page_audit_on_landed_pages(spark, sf001):
 
 
 def test_parallel_paged_scan_equals_recorded_extracts(spark, sf001):
-    scanned = ingest.live_api_scan(spark, sf001)
     want = ingest.ingest_paged_api(spark, sf001)
-    key = ["extract_id", "sys_id", "sys_updated_at", "incident_number", "latitude", "offense_date"]
+    extract = want.agg(F.min("extract_id")).first()[0]
+    want = want.where(F.col("extract_id") == extract)
+    served = {"pages_path": f"{sf001}/api_pages.parquet", "extract_id": extract, "fail_every": 3}
+    scanned = latest_by_id(read_paged_api(spark, "tests.recorded_endpoint:RecordedEndpoint", served, page_limit=50))
+    key = ["sys_id", "sys_updated_at", "incident_number", "latitude", "offense_date"]
     assert sorted(scanned.select(*key).collect()) == sorted(want.select(*key).collect())

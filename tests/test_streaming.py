@@ -4,33 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from beatbook.plans import loads, models
+from beatbook.plans import loads
 from beatbook.plans.marts import IncidentWarehouse
 from beatbook.session import scratch_path
 from beatbook.streaming import feed_stream as fs
 from oracle import rows_of_spark
 
 
-def test_fact_stream_equals_replay_for_first_loads(spark, sf0001):
+def test_daily_counts_follow_the_feed_through_a_restart(spark, sf0001, tmp_path):
     wh = IncidentWarehouse(spark, sf0001)
-    upto = 12
-    feed = wh.feed.where(F.col("pull_id") <= upto)
-    log = wh.pull_log.where(F.col("pull_id") <= upto)
-    root = scratch_path(spark, "test_fact_stream")
-    order = fs.land_loads(spark, feed, log, f"{root}/landing")
-    handler = fs.FactStreamHandler(spark, log, root, order)
-    fs.run_stream(fs.read_loads(spark, f"{root}/landing", feed.schema), handler, f"{root}/_ck", "t_fact")
-    got = handler.table.fact()
-    want = loads.replay(wh, upto_pull=upto).table
-    assert rows_of_spark(got.select(*loads.FACT)) == rows_of_spark(want)
-
-
-def test_daily_counts_stream_equals_final_state(spark, sf0001):
-    got = fs.stream_daily_counts(spark, sf0001, files_per_batch=40)
-    staged = IncidentWarehouse(spark, sf0001).staged_view()
-    want = staged.where(F.col("offense_date").isNotNull()).groupBy("offense_date").agg(
-        F.count(F.lit(1)).alias("incidents"))
-    assert rows_of_spark(got) == rows_of_spark(want)
+    first = fs.DailyCountStreamHandler(wh, str(tmp_path / "daily_counts"))
+    fs.mark_loads(spark, wh.pull_log.where("pull_id <= 30"), str(tmp_path / "markers"))
+    fs.run_stream(fs.read_loads(spark, str(tmp_path / "markers"), spark.range(1).schema, 12), first, f"{first.table.root}-progress", "t_daily")
+
+    def counted(upto):
+        staged = wh.staged_view(upto).where("offense_date IS NOT NULL")
+        return rows_of_spark(staged.groupBy("offense_date").agg(F.count("*").alias("incidents")))
+
+    assert rows_of_spark(first.table.current()) == counted(30)
+    got = fs.stream_daily_counts(spark, sf0001, loads_per_batch=40, root=str(tmp_path))
+    assert rows_of_spark(got) == counted(None)
 
 
 def test_fact_job_stream_resumes_and_equals_replay(spark, sf0001):

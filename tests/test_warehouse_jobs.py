@@ -6,12 +6,14 @@ The incidents, dates and places below are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 import random
 
-from beatbook.plans import builds, ingest, loads, models, reports
+from beatbook.plans import builds, history, ingest, loads, models, reports
 from beatbook.session import read_if_exists
 from beatbook.sources.feed import STATE_COLUMNS
+from beatbook.sources.versioned_table import VersionedTable
 from oracle import rows_of_spark
 
 LOADS = [(1, dt.datetime(2024, 1, 1, 6)), (2, dt.datetime(2024, 1, 8, 6))]
@@ -99,3 +101,55 @@ def test_near_repeats_equal_brute_force(spark):
         want.append((*a, len(near), max(near, default=None)))
     found = reports.near_repeats(spark.createDataFrame(rows, "id string, offense_datetime timestamp_ntz, latitude double, longitude double"))
     assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, want)) and sum(r[4] for r in want) > 50
+
+
+def _first_loads(spark, source, folder, upto):
+    """A copy of the landed tables as they stood after the load numbered ``upto``."""
+    for name in ("incident_feed", "pull_log"):
+        spark.read.parquet(f"{source}/{name}.parquet").where(f"pull_id <= {upto}").write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def test_stored_tables_take_up_only_new_loads(spark, sf0001, tmp_path):
+    root, early, later = str(tmp_path / "root"), _first_loads(spark, sf0001, tmp_path / "a", 40), _first_loads(spark, sf0001, tmp_path / "b", 60)
+    for job, name in ((loads.incremental_fct_incidents, "incremental_fct_incidents"), (history.snapshot_offense_categories, "category_history"),
+                      (history.scd2_timestamp, "source_row_history")):
+        job(spark, early, root)
+        assert rows_of_spark(job(spark, later, root)) == rows_of_spark(job(spark, later))
+        job(spark, later, root)  # nothing new, so nothing is written
+        assert [r.pull_id for r in VersionedTable(spark, f"{root}/{name}").log().orderBy("number").collect()] == [40, 60]
+
+
+def test_months_of_earlier_loads_keep_their_files(spark, sf0001):
+    wh = loads.IncidentWarehouse(spark, sf0001)
+    stored = loads.incremental_insert_overwrite(spark, sf0001)
+    want = loads.replay(wh, loads.inc.INSERT_OVERWRITE, columns=[*loads.FACT, "offense_month"]).table
+    assert rows_of_spark(stored) == rows_of_spark(want)
+    written = stored.select("offense_month", "_metadata.file_modification_time").groupBy("offense_month").agg({"file_modification_time": "max"}).collect()
+    assert max(r[1] for r in written if r[0] and r[0] < 202300) < min(r[1] for r in written if r[0] and 202402 <= r[0] <= 202511)
+
+
+def test_only_downloads_with_every_counted_record_are_used(spark, tmp_path):
+    at = dt.datetime(2025, 1, 1)
+    record = lambda i, updated, address: {":id": i, ":updated_at": updated, "incident_number": "7", "street_address": address}
+    bodies = {1: [record("a", "2024-01-02", "old"), record("b", "2024-01-01", "b")], 2: [record("a", "2024-01-03", "new"), record(None, "2024-01-01", "x")],
+              3: [record("a", "2024-01-09", "short")], 4: [record("c", "2024-01-09", "not counted")]}
+    pages = [(e, 0, 0, 5, 200, at, json.dumps(body)) for e, body in bodies.items()]
+    spark.createDataFrame(pages, "extract_id bigint, page_no int, page_offset bigint, page_limit int, status int, fetched_at timestamp_ntz, body string").write.parquet(str(tmp_path / "api_pages.parquet"))
+    counts = [(1, at, 503, None), (1, at + dt.timedelta(1), 200, 2), (2, at, 200, 9), (2, at + dt.timedelta(1), 200, 2), (3, at, 200, 2)]
+    spark.createDataFrame(counts, "extract_id bigint, counted_at timestamp_ntz, status int, record_count bigint").write.parquet(str(tmp_path / "api_counts.parquet"))
+    fact = ingest.build_from_downloads(spark, str(tmp_path), str(tmp_path / "root"))
+    assert {(r.sys_id, r.street_address) for r in fact.collect()} == {("a", "new"), ("b", "b")} and fact.columns == ["sys_id", *models.FACT_COLUMNS]
+    audit = spark.read.parquet(str(tmp_path / "root/download_audit")).collect()
+    assert {(r.extract_id, r.records, r.expected_records, r.accepted) for r in audit} == {(1, 2, 2, True), (2, 2, 2, True), (3, 1, 2, False), (4, 1, None, False)}
+
+
+def test_revised_figures_equal_the_source_at_both_times(spark, sf0001):
+    wh = loads.IncidentWarehouse(spark, sf0001)
+    got = {(r.offense_month, r.offense_category): (r.published, r.current, r.reported_later) for r in reports.revised_monthly_figures(spark, sf0001).collect()}
+    assert all(late <= now for _, now, late in got.values())
+    for month, end in ((202402, dt.datetime(2024, 3, 1)), (202412, dt.datetime(2025, 1, 1))):
+        load = next(p for p, at in loads.completed_loads(wh.pull_log) if at >= end)
+        for place, upto in enumerate((load, None)):
+            rows = wh.staged_view(upto).where(f"year(offense_date) * 100 + month(offense_date) = {month}").groupBy("offense_category").count().collect()
+            assert {k[1]: v[place] for k, v in got.items() if k[0] == month and v[place]} == {r[0]: r[1] for r in rows}
