@@ -80,6 +80,24 @@ def test_repeated_lines_keep_the_first_of_each_group(spark, no_rows, odd_rows):
     assert repeated_lines.without_repeated_lines(no_rows).count() == 0
 
 
+def removed_lines(spark, texts):
+    """How many lines go from each text, in order."""
+    return [r.removed_lines for r in repeated_lines.without_repeated_lines(documents(spark, list(enumerate(texts)))).orderBy("doc_id").collect()]
+
+
+def test_lines_with_a_changed_word_repeat(spark):
+    lines = [words(300 + i, 20) for i in range(40)]
+    copies = [[*line[:9], "changed", *line[10:]] for line in lines]
+    assert removed_lines(spark, ["\n".join(map(" ".join, part)) for part in (lines, copies)]) == [0, 40]
+
+
+def test_crowded_edges_still_find_near_lines(spark, monkeypatch):
+    monkeypatch.setattr(repeated_lines, "CROWD", 10)
+    lines = [["all", "begin", "alike", *words(400 + i, 20)] for i in range(40)]
+    copies = [[*line[:9], "changed", *line[10:-1], "end"] for line in lines]
+    assert removed_lines(spark, ["\n".join(map(" ".join, part)) for part in (lines, copies)]) == [0, 40]
+
+
 def test_near_duplicate_groups_equal_brute_force(spark, no_rows, odd_rows):
     pick, texts = random.Random(3), []
     for group in range(12):
