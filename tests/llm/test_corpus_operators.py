@@ -98,6 +98,12 @@ def test_crowded_edges_still_find_near_lines(spark, monkeypatch):
     assert removed_lines(spark, ["\n".join(map(" ".join, part)) for part in (lines, copies)]) == [0, 40]
 
 
+def test_long_lines_may_differ_by_the_same_share(spark):
+    line = words(21, 400)
+    copy = [w if i % 12 != 6 else "changed" for i, w in enumerate(line)]
+    assert removed_lines(spark, [" ".join(line), " ".join(copy)]) == [0, 1]
+
+
 def test_near_duplicate_groups_equal_brute_force(spark, no_rows, odd_rows):
     pick, texts = random.Random(3), []
     for group in range(12):
