@@ -104,6 +104,11 @@ def test_long_lines_may_differ_by_the_same_share(spark):
     assert removed_lines(spark, [" ".join(line), " ".join(copy)]) == [0, 1]
 
 
+def test_lines_with_other_numbers_do_not_repeat(spark):
+    row = "height {} width {} depth {} weight {} price {}"
+    assert removed_lines(spark, [row.format(1024, 77310, 5, 99182, 31), row.format(8, 2, 66650, 3, 784455), row.format(8, 2, 66650, 3, 784456)]) == [0, 0, 1]
+
+
 def test_near_duplicate_groups_equal_brute_force(spark, no_rows, odd_rows):
     pick, texts = random.Random(3), []
     for group in range(12):
