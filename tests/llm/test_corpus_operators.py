@@ -109,6 +109,15 @@ def test_lines_with_other_numbers_do_not_repeat(spark):
     assert removed_lines(spark, [row.format(1024, 77310, 5, 99182, 31), row.format(8, 2, 66650, 3, 784455), row.format(8, 2, 66650, 3, 784456)]) == [0, 0, 1]
 
 
+def test_lines_without_spaces_repeat(spark):
+    pick = random.Random(8)
+    texts = []
+    for first, n in ((0x4E00, 3000), (0x3041, 80), (0x0E01, 46)):  # Chinese, Japanese and Thai characters in random order
+        line, other = ("".join(chr(first + pick.randrange(n)) for _ in range(60)) for _ in range(2))
+        texts += [line, line, line[:30] + line[31:], other, line[:6], line[:6]]
+    assert removed_lines(spark, texts) == [0, 1, 1, 0, 0, 0] * 3
+
+
 def test_near_duplicate_groups_equal_brute_force(spark, no_rows, odd_rows):
     pick, texts = random.Random(3), []
     for group in range(12):
