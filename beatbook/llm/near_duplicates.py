@@ -1,4 +1,4 @@
-"""Near-duplicate documents by b-bit MinHash over word pairs.
+"""Near-duplicate documents by b-bit MinHash over runs of words.
 
 Each text's 240 minima form 40 bands of 6. Texts that agree in a band are
 candidates; of two texts at the threshold, 5 in a million agree in none. Of each
@@ -37,7 +37,7 @@ _FLIPS = (_seeds[:MINIMA] >> np.uint64(32)).astype(np.uint32)
 _FACTORS = (_seeds[MINIMA:] >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
 
-def shingle_sets(column: pa.Array, size: int = 2) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def shingle_sets(column: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Per slice of rows: distinct shingle hashes, row by row, and each row's bounds in them.
 
     A text of fewer words than a shingle is one shingle; without words, none.
@@ -77,13 +77,13 @@ def _packed(minima: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(np.hstack([np.pad(p, ((0, 0), (0, width - p.shape[1]))) for p in planes])).view(np.int64)
 
 
-def signed(texts: DataFrame) -> DataFrame:
+def signed(texts: DataFrame, size: int = 2) -> DataFrame:
     """Replace ``text`` by n_shingles, set_key (equal for equal sets), bands and planes."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for grams, bounds in shingle_sets(batch.column("text")):
+            for grams, bounds in shingle_sets(batch.column("text"), size):
                 sizes = np.diff(bounds)
                 full = np.flatnonzero(sizes)
                 keys, bands, planes = [None] * len(sizes), [None] * len(sizes), [None] * len(sizes)
@@ -105,13 +105,13 @@ def signed(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(sign, f"{kept}, n_shingles bigint, set_key binary, bands array<bigint>, planes array<bigint>")
 
 
-def with_sets(texts: DataFrame) -> DataFrame:
+def with_sets(texts: DataFrame, size: int = 2) -> DataFrame:
     """Replace ``text`` by ``shingles``, the full set of shingle hashes."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for grams, bounds in shingle_sets(batch.column("text")):
+            for grams, bounds in shingle_sets(batch.column("text"), size):
                 rows = len(bounds) - 1
                 columns = [batch.column(i).slice(done, rows) for i, name in enumerate(batch.schema.names) if name != "text"]
                 columns.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(grams.view(np.int64))))
@@ -132,21 +132,21 @@ def estimated_similarity(a: str, b: str) -> Column:
     return (1 - F.expr(differing) / F.lit(float(MINIMA)) - chance) / (1 - chance)
 
 
-def near_duplicate_groups(documents: DataFrame) -> DataFrame:
+def near_duplicate_groups(documents: DataFrame, size: int = 2) -> DataFrame:
     """Put every document in the group of its near duplicates.
 
     documents: doc_id, text. Returns a row per document row: doc_id, text_key
     (hash of the text), n_shingles, component_id (the group's smallest doc_id)
     and kept, true for the document of that id.
 
-    Texts are sets of word pairs, A to Z in lower case; two are linked if they
-    share at least 80% of their union. Null, empty and blank texts have no pairs
+    Texts are sets of ``size`` words in a row, A to Z in lower case; two are linked if
+    they share at least 80% of their union. Null, empty and blank texts have no words
     and stand alone. Rows that repeat a doc_id share its fate if their texts are
     linked. A null doc_id never names a group that has another. Other columns
     are ignored.
     """
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    rows = stored(signed(texts.withColumn("row", F.monotonically_increasing_id())), "signatures")
+    rows = stored(signed(texts.withColumn("row", F.monotonically_increasing_id()), size), "signatures")
     classes = stored(
         rows.where("n_shingles > 0").groupBy("set_key").agg(F.min("row").alias("node"), F.min("doc_id").alias("first_id")), "equal-sets"
     )
@@ -160,7 +160,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
         needed = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         named = nodes.select("node", "doc_id", "text_key").join(needed, "node").groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).agg(F.min("node").alias("node"))
         found = texts.join(named, F.expr("doc_id <=> id AND text_key = key")).select("node", "text").dropDuplicates(["node"])
-        sets = stored(with_sets(found), "shingle-sets")
+        sets = stored(with_sets(found, size), "shingle-sets")
         compared = likely.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").select("a", "b", F.size("x").alias("n"), F.size("y").alias("m"), F.size(F.array_intersect("x", "y")).alias("common"))
         return compared.where(f"100 * common >= {PERCENT} * (n + m - common)").select("a", "b")
 
@@ -178,4 +178,4 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates and whether it is the one to keep."""
-    return near_duplicate_groups(read_table(spark, data_dir, "documents")).drop("text_key")
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"), 2).drop("text_key")

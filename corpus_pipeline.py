@@ -30,8 +30,8 @@ def unrepeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    dropped = near_duplicate_groups(docs).where("NOT kept").select(F.col("doc_id").alias("gone_id"), F.col("text_key").alias("gone_key")).distinct()
+    """Keep one document of each group that shares most runs of five words."""
+    dropped = near_duplicate_groups(docs, 5).where("NOT kept").select(F.col("doc_id").alias("gone_id"), F.col("text_key").alias("gone_key")).distinct()
     return docs.join(dropped, (docs.doc_id.eqNullSafe(F.col("gone_id"))) & (F.xxhash64(docs.text) == F.col("gone_key")), "left_anti")
 
 

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 import zstandard
 
+import corpus_pipeline
 from beatbook.llm import conversations, decontamination, fingerprints, languages, mixing, near_duplicates, quality, repeated_lines, secrets, web_archives
 from beatbook.llm.text_arrays import NON_SPACE, find_words, text_slices
 
@@ -141,6 +142,13 @@ def test_near_duplicate_groups_equal_brute_force(spark, no_rows, odd_rows):
     assert near_duplicates.near_duplicate_groups(no_rows).count() == 0
 
 
+def test_corpus_keeps_texts_that_share_only_word_pairs(spark):
+    base = words(30, 100)
+    copy = [w if i % 25 != 12 else "changed" for i, w in enumerate(base)]
+    docs = documents(spark, [(1, " ".join(base)), (2, " ".join(copy)), (3, " ".join([*base, "end"]))])
+    assert sorted(r.doc_id for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()) == [1, 2]
+
+
 def test_bit_signatures_estimate_similarity(spark):
     base = words(5, 1000)
     pair = documents(spark, [(1, " ".join(base)), (2, " ".join(base[:800] + words(6, 200)))])
