@@ -106,8 +106,6 @@ def mixtures(part: TextSlice, likelihood: np.ndarray) -> np.ndarray:
     for size in range(2, n_languages + 1):
         shares, found = _shares(rows, words, (rank < size).astype(float))
         better = found - (size - 1) * price > value
-        if not better.any():
-            break
         best[better], value[better] = shares[better], (found - (size - 1) * price)[better]
     return best
 

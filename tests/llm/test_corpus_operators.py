@@ -15,7 +15,7 @@ import zstandard
 
 import corpus_pipeline
 from beatbook.llm import conversations, decontamination, fingerprints, languages, mixing, near_duplicates, quality, repeated_lines, secrets, web_archives
-from beatbook.llm.text_arrays import NON_SPACE, find_words, text_slices
+from beatbook.llm.text_arrays import NON_SPACE, byte_grams, find_words, text_slices
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint, row bigint, gone string, hash string"
 
@@ -167,6 +167,15 @@ def test_languages_of_mixed_and_empty_texts(spark, no_rows, odd_rows):
     assert all(r.languages == [] for r in languages.with_languages(odd_rows, languages.learn(no_rows)).collect())
 
 
+def test_three_languages_are_found_where_two_explain_no_more_than_one():
+    part = next(text_slices(pa.array(["bbb ccc " * 50])))
+    likelihood = np.zeros((languages.BUCKETS, 3))
+    for word, own in ((b"bbb", (-1, 0, -20)), (b"ccc", (-1, -20, 0))):
+        bucket, _ = byte_grams(np.frombuffer(word, np.uint8), np.array([0, 3]), 3, languages.BUCKETS)
+        likelihood[bucket[0]] = own
+    assert (languages.mixtures(part, likelihood)[0, 1:] > 0.3).all()
+
+
 def test_fingerprints_show_equal_texts_and_edits(spark, no_rows, odd_rows):
     text = "\n".join(" ".join(words(i, 12)) for i in range(40))
     lines = text.split("\n")
