@@ -37,8 +37,10 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    leaks = contamination(docs, read_table(spark, data_dir, "benchmark")).where("n_hit > 0").select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    # Rows may lack an id or share one, so the text's hash tells them apart.
+    texts = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_key")).alias("doc_id"), "text")
+    leaks = contamination(texts, read_table(spark, data_dir, "benchmark")).where("n_hit > 0").select(F.col("doc_id.doc_id").alias("gone_id"), F.col("doc_id.text_key").alias("gone_key")).distinct()
+    return docs.join(leaks, (docs.doc_id.eqNullSafe(F.col("gone_id"))) & (F.xxhash64(docs.text) == F.col("gone_key")), "left_anti")
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -68,6 +68,14 @@ def test_contamination_finds_passages_and_short_items(spark, no_rows, odd_rows):
     assert decontamination.contamination(docs, items.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_contaminated_texts_go_whatever_their_ids(spark, tmp_path):
+    item, clean = " ".join(words(12, 12)), " ".join(words(13, 30))
+    spark.createDataFrame([(1, item)], "item_id int, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = documents(spark, [(None, item), (None, clean), (1, item), (1, clean), (2, None)])
+    kept = corpus_pipeline.uncontaminated(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns and {(r.doc_id, r.text) for r in kept.collect()} == {(None, clean), (1, clean), (2, None)}
+
+
 def test_repeated_lines_keep_the_first_of_each_group(spark, no_rows, odd_rows):
     line, near = words(20, 80), words(20, 80)
     near[40] += "s"
