@@ -107,8 +107,11 @@ class FactJobStreamHandler:
             self.job.run(upto_pull=newest)
 
 
-def stream_fct_upsert(spark: SparkSession, data_dir: str, loads_per_batch: int = 16) -> DataFrame:
-    """The incremental fact job driven by the stream of landed loads."""
+def stream_fct_upsert(spark: SparkSession, data_dir: str, loads_per_batch: int = 1) -> DataFrame:
+    """The incremental fact job driven by the stream of landed loads.
+
+    Each load is a micro-batch and a commit; a backfill may take more at once.
+    """
     root = scratch_path(spark, "fact_stream")
     wh = IncidentWarehouse(spark, data_dir)
     mark_loads(spark, wh.pull_log, f"{root}/markers")

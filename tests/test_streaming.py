@@ -39,3 +39,12 @@ def test_fact_job_stream_resumes_and_equals_replay(spark, sf0001):
     before = job.last_commit()
     job.run(full_refresh=True, upto_pull=5)
     assert job.last_commit()[0] == 5 != before[0]
+
+
+def test_fact_stream_takes_each_load_alone(spark, sf0001, tmp_path, monkeypatch):
+    for name in ("incident_feed", "pull_log"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").where("pull_id <= 3").write.parquet(str(tmp_path / f"{name}.parquet"))
+    runs, run = [], loads.FactJob.run
+    monkeypatch.setattr(loads.FactJob, "run", lambda job, **given: runs.append(given["upto_pull"]) or run(job, **given))
+    fs.stream_fct_upsert(spark, str(tmp_path))
+    assert runs == [r.pull_id for r in spark.read.parquet(str(tmp_path / "pull_log.parquet")).orderBy("pull_id").collect()]
