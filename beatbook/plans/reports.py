@@ -20,9 +20,9 @@ from beatbook.operators.analytics import (
 )
 from beatbook.operators.analytics import pivot_counts, rolling_sum_by_day, top_n
 from beatbook.operators.dimensional import date_spine_from, star_join
-from beatbook.plans.loads import completed_loads
 from beatbook.plans.marts import IncidentWarehouse
 from beatbook.plans.models import fact_rows, stage_incidents
+from beatbook.plans.runs import completed_loads
 from beatbook.sources.feed import RECORD_COLUMNS, ok_feed
 
 YEARS = list(range(2019, 2026))

@@ -7,6 +7,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -36,10 +37,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str):
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def read_if_exists(spark: SparkSession, path: str):
-    """The Parquet table at ``path``, or None if there is none; other read errors are raised."""
+def read_if_exists(spark: SparkSession, path: str, schema: StructType | None = None):
+    """The Parquet table at ``path``, or None if there is none; other read errors are raised.
+
+    With a ``schema``, no job has to look for it in the files.
+    """
     try:
-        return spark.read.parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             return None

@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from beatbook.session import read_if_exists
 
@@ -18,32 +19,53 @@ class VersionedTable:
 
     A version is written to a folder of its own and counts once it is logged, so a
     write that stops midway is never read and readers keep the previous version.
+    ``details`` are further columns of the log, such as row counts.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, details: str = ""):
         self.spark = spark
         self.root = root
+        self.schema = T.StructType.fromDDL(f"{COMMIT}, {details}" if details else COMMIT)
+        self._made: list[str] = []
+        self._number: int | None = None
 
     def log(self) -> DataFrame:
-        log = read_if_exists(self.spark, f"{self.root}/_commits")
-        return self.spark.createDataFrame([], COMMIT) if log is None else log
+        log = read_if_exists(self.spark, f"{self.root}/_commits", self.schema)
+        return self.spark.createDataFrame([], self.schema) if log is None else log
 
     def last_commit(self) -> tuple[int, str] | None:
         """(load, path) of the newest commit; a forced refresh commits an earlier load anew."""
         row = self.log().orderBy(F.col("number").desc()).first()
+        self._number = row["number"] if row else 0
         return (row["pull_id"], row["path"]) if row else None
 
     def current(self) -> DataFrame | None:
         last = self.last_commit()
         return self.spark.read.parquet(last[1]) if last else None
 
+    def new_folder(self, pull_id: int) -> str:
+        """A folder for a version that no reader sees yet."""
+        path = f"{self.root}/v-{pull_id:08d}-{uuid.uuid4().hex[:8]}"
+        self._made.append(path)
+        return path
+
     def write(self, pull_id: int, table: DataFrame) -> str:
         """Write a version that no reader sees yet; returns its folder."""
-        path = f"{self.root}/v-{pull_id:08d}-{uuid.uuid4().hex[:8]}"
+        path = self.new_folder(pull_id)
         table.write.parquet(path)
         return path
 
-    def commit(self, pull_id: int, path: str) -> None:
-        """Make a written version the current one."""
-        number = self.log().count() + 1
-        self.spark.createDataFrame([(number, pull_id, path)], COMMIT).write.mode("append").parquet(f"{self.root}/_commits")
+    def commit(self, pull_id: int, path: str, **details: int | None) -> None:
+        """Make a written version the current one. One job at a time may write to a table."""
+        if self._number is None:
+            self.last_commit()
+        self._number += 1
+        row = {"number": self._number, "pull_id": pull_id, "path": path, **details}
+        entry = [F.lit(row.get(field.name)).cast(field.dataType).alias(field.name) for field in self.schema]
+        self.spark.range(0, 1, 1, 1).select(*entry).write.mode("append").parquet(f"{self.root}/_commits")
+
+    def drop_superseded(self) -> None:
+        """Remove versions that this object wrote, but for the last two: a reader may still be in the older one."""
+        while len(self._made) > 2:
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(self._made.pop(0))
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)

@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from beatbook.functions.casts import parse_timestamp_text
-from beatbook.plans import models
-from beatbook.plans.loads import FactJob
 from beatbook.plans.marts import IncidentWarehouse
+from beatbook.plans.runs import LoadRuns
 from beatbook.session import scratch_path
 from beatbook.sources.feed import latest_versions, ok_feed
 from beatbook.sources.versioned_table import VersionedTable
@@ -85,20 +84,20 @@ def run_stream(stream: DataFrame, handler, checkpoint: str, query_name: str) ->
 
 
 def mark_loads(spark: SparkSession, pull_log: DataFrame, folder: str) -> None:
-    """Write one small marker file for each load, in order, as the loader does when it is done."""
+    """Write one small marker file for each load that has none, in order, as the loader does when it is done."""
     for row in pull_log.select("pull_id").orderBy("pull_id").collect():
-        spark.range(row["pull_id"], row["pull_id"] + 1, 1, 1).write.mode("overwrite").parquet(f"{folder}/load-{row['pull_id']:08d}")
+        spark.range(row["pull_id"], row["pull_id"] + 1, 1, 1).write.mode("ignore").parquet(f"{folder}/load-{row['pull_id']:08d}")
 
 
-class FactJobStreamHandler:
-    """``foreachBatch`` handler that applies marked loads to the fact by the resumable job.
+class LoadRunsStreamHandler:
+    """``foreachBatch`` handler that applies marked loads to the fact, a run for each.
 
     A micro-batch holds markers; the loads' rows are read in parallel from the
-    landed feed. The job's commit log decides what is still to do, so a batch that
-    runs again after a restart applies nothing twice.
+    landed feed. The runs' commit log decides what is still to do, so a batch that
+    comes again after a restart applies nothing twice, and failed loads start no run.
     """
 
-    def __init__(self, job: FactJob):
+    def __init__(self, job: LoadRuns):
         self.job = job
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -107,18 +106,18 @@ class FactJobStreamHandler:
             self.job.run(upto_pull=newest)
 
 
-def stream_fct_upsert(spark: SparkSession, data_dir: str, loads_per_batch: int = 1) -> DataFrame:
-    """The incremental fact job driven by the stream of landed loads.
+def stream_fct_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The incremental fact job driven by the stream of landed loads, a micro-batch and a run for each.
 
-    Each load is a micro-batch and a commit; a backfill may take more at once.
+    With a ``root``, the fact and the stream's progress live there, and a restart takes up only new loads.
     """
-    root = scratch_path(spark, "fact_stream")
+    root = root or scratch_path(spark, "fact_stream")
     wh = IncidentWarehouse(spark, data_dir)
     mark_loads(spark, wh.pull_log, f"{root}/markers")
-    job = FactJob(wh, f"{root}/fct_incidents")
-    stream = read_loads(spark, f"{root}/markers", spark.range(1).schema, loads_per_batch)
-    run_stream(stream, FactJobStreamHandler(job), f"{root}/_checkpoint", "fct_incidents_stream")
-    return job.current().select(*models.FACT_COLUMNS)
+    job = LoadRuns(wh, f"{root}/fct_incidents")
+    stream = read_loads(spark, f"{root}/markers", spark.range(1).schema)
+    run_stream(stream, LoadRunsStreamHandler(job), f"{root}/_checkpoint", "fct_incidents_stream")
+    return job.current()
 
 
 def stream_daily_counts(spark: SparkSession, data_dir: str, loads_per_batch: int = 16, root: str | None = None) -> DataFrame:

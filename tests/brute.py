@@ -35,3 +35,13 @@ def sequential_fact(feed, pull_log, runs, strategy="merge"):
             table = inc.insert_overwrite(table, batch, ["offense_month"])
         table = table.checkpoint()
     return table
+
+
+def first_loads(spark, source, folder, upto, failed=()):
+    """A copy of the landed tables as they stood after the load numbered ``upto``; the loads in ``failed`` count as stopped."""
+    for name in ("incident_feed", "pull_log"):
+        table = spark.read.parquet(f"{source}/{name}.parquet").where(F.col("pull_id") <= upto)
+        if name == "pull_log":
+            table = table.withColumn("status", F.when(F.col("pull_id").isin(*failed), "failed").otherwise(F.col("status")))
+        table.write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)

@@ -60,7 +60,7 @@ def test_describe_preview_and_reconcile(spark, sf0001):
 
 def test_incremental_vs_full_diff_is_exact(spark, sf0001):
     diff = {r["incident_id"]: r["status"] for r in loads.incremental_vs_full_diff(spark, sf0001).collect()}
-    inc = loads.incremental_fct_incidents(spark, sf0001).where("incident_id is not null")
+    inc = loads.replay(IncidentWarehouse(spark, sf0001)).table.where("incident_id is not null")
     full = builds.build_fct_incidents(spark, sf0001).where("incident_id is not null")
 
     def groups(df):

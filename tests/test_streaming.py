@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from beatbook.plans import loads
+from beatbook.plans import loads, runs
 from beatbook.plans.marts import IncidentWarehouse
-from beatbook.session import scratch_path
 from beatbook.streaming import feed_stream as fs
+from brute import first_loads
 from oracle import rows_of_spark
 
 
@@ -26,25 +26,11 @@ def test_daily_counts_follow_the_feed_through_a_restart(spark, sf0001, tmp_path)
     assert rows_of_spark(got) == counted(None)
 
 
-def test_fact_job_stream_resumes_and_equals_replay(spark, sf0001):
-    wh = IncidentWarehouse(spark, sf0001)
-    root = scratch_path(spark, "test_job_stream")
-    job = loads.FactJob(wh, f"{root}/fact")
-    stream = lambda: fs.read_loads(spark, f"{root}/markers", spark.range(1).schema, 6)
-    for upto in (9, 20):  # the second start finds the first one's checkpoint and table
-        fs.mark_loads(spark, wh.pull_log.where(F.col("pull_id").between(upto - 8 if upto == 9 else 10, upto)), f"{root}/markers")
-        fs.run_stream(stream(), fs.FactJobStreamHandler(job), f"{root}/_ck", "t_job")
-        want = loads.replay(wh, upto_pull=upto).table
-        assert rows_of_spark(job.current().select(*loads.FACT)) == rows_of_spark(want.select(*loads.FACT))
-    before = job.last_commit()
-    job.run(full_refresh=True, upto_pull=5)
-    assert job.last_commit()[0] == 5 != before[0]
-
-
-def test_fact_stream_takes_each_load_alone(spark, sf0001, tmp_path, monkeypatch):
-    for name in ("incident_feed", "pull_log"):
-        spark.read.parquet(f"{sf0001}/{name}.parquet").where("pull_id <= 3").write.parquet(str(tmp_path / f"{name}.parquet"))
-    runs, run = [], loads.FactJob.run
-    monkeypatch.setattr(loads.FactJob, "run", lambda job, **given: runs.append(given["upto_pull"]) or run(job, **given))
-    fs.stream_fct_upsert(spark, str(tmp_path))
-    assert runs == [r.pull_id for r in spark.read.parquet(str(tmp_path / "pull_log.parquet")).orderBy("pull_id").collect()]
+def test_fact_stream_takes_each_load_alone_and_resumes(spark, sf0001, tmp_path, monkeypatch):
+    calls, run = [], runs.LoadRuns.run
+    monkeypatch.setattr(runs.LoadRuns, "run", lambda job, **given: calls.append((given["upto_pull"], run(job, **given))) or calls[-1][1])
+    for upto in (4, 7):  # the second start finds the first one's checkpoint and table
+        data = str(first_loads(spark, sf0001, tmp_path / str(upto), upto))
+        got = fs.stream_fct_upsert(spark, data, root=str(tmp_path / "root"))
+        assert rows_of_spark(got) == rows_of_spark(loads.replay(IncidentWarehouse(spark, data)).table)
+    assert calls == [(pull, 1) for pull in range(1, 8)]

@@ -14,6 +14,7 @@ from beatbook.plans import builds, history, ingest, loads, models, reports
 from beatbook.session import read_if_exists
 from beatbook.sources.feed import STATE_COLUMNS
 from beatbook.sources.versioned_table import VersionedTable
+from brute import first_loads
 from oracle import rows_of_spark
 
 LOADS = [(1, dt.datetime(2024, 1, 1, 6)), (2, dt.datetime(2024, 1, 8, 6))]
@@ -62,9 +63,9 @@ def test_rows_that_break_checks_are_set_aside(spark, tmp_path):
     assert read_if_exists(spark, f"{root}/dim_offense").count() == 1
 
 
-def test_refresh_at_the_last_load_equals_a_full_build(spark, sf0001):
-    last = loads.completed_loads(loads.IncidentWarehouse(spark, sf0001).pull_log)[-1][0]
-    assert rows_of_spark(loads.full_refresh_fact(spark, sf0001, refresh_from=last)) == rows_of_spark(builds.build_fct_incidents(spark, sf0001))
+def test_refresh_at_the_last_load_equals_a_full_build(spark, sf0001, tmp_path):
+    data = first_loads(spark, sf0001, tmp_path, 4)
+    assert rows_of_spark(loads.full_refresh_fact(spark, data, refresh_from=4)) == rows_of_spark(builds.build_fct_incidents(spark, data))
 
 
 def test_calendar_lines(spark):
@@ -103,21 +104,16 @@ def test_near_repeats_equal_brute_force(spark):
     assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, want)) and sum(r[4] for r in want) > 50
 
 
-def _first_loads(spark, source, folder, upto):
-    """A copy of the landed tables as they stood after the load numbered ``upto``."""
-    for name in ("incident_feed", "pull_log"):
-        spark.read.parquet(f"{source}/{name}.parquet").where(f"pull_id <= {upto}").write.parquet(f"{folder}/{name}.parquet")
-    return str(folder)
-
-
 def test_stored_tables_take_up_only_new_loads(spark, sf0001, tmp_path):
-    root, early, later = str(tmp_path / "root"), _first_loads(spark, sf0001, tmp_path / "a", 40), _first_loads(spark, sf0001, tmp_path / "b", 60)
-    for job, name in ((loads.incremental_fct_incidents, "incremental_fct_incidents"), (history.snapshot_offense_categories, "category_history"),
-                      (history.scd2_timestamp, "source_row_history")):
+    root = str(tmp_path / "root")
+    for job, name, first, last in ((loads.incremental_fct_incidents, "incremental_fct_incidents", 2, 4), (history.snapshot_offense_categories, "category_history", 40, 60),
+                                   (history.scd2_timestamp, "source_row_history", 40, 60)):
+        early, later = (first_loads(spark, sf0001, tmp_path / name / str(upto), upto) for upto in (first, last))
         job(spark, early, root)
         assert rows_of_spark(job(spark, later, root)) == rows_of_spark(job(spark, later))
         job(spark, later, root)  # nothing new, so nothing is written
-        assert [r.pull_id for r in VersionedTable(spark, f"{root}/{name}").log().orderBy("number").collect()] == [40, 60]
+        done = [r.pull_id for r in VersionedTable(spark, f"{root}/{name}").log().orderBy("number").collect()]
+        assert done == ([1, 2, 3, 4] if last == 4 else [40, 60])
 
 
 def test_months_of_earlier_loads_keep_their_files(spark, sf0001):
