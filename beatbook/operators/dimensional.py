@@ -135,7 +135,7 @@ def null_safe_lookup(facts: DataFrame, dim: DataFrame, cols: Sequence[str], key_
     return joined.drop(*["_d_" + c for c in cols])
 
 
-def star_join(fact: DataFrame, dims: Sequence[tuple[DataFrame, str]], how: str = "inner") -> DataFrame:
+def star_join(fact: DataFrame, dims: Sequence[tuple[DataFrame, str | list[str]]], how: str = "inner") -> DataFrame:
     """Join the fact to each ``(dimension, key)``; orphans drop out when inner.
 
     The planner picks each join by the dimension's size in bytes, and adaptive

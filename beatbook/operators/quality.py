@@ -82,6 +82,11 @@ def _row_predicate(c: Check) -> Column:
     return col > (F.current_date() if as_of is None else F.lit(as_of))
 
 
+def row_counts(checks: Sequence[Check]) -> dict[str, Column]:
+    """The failures of each row-level check as an aggregate, to be observed while the relation is written."""
+    return {c.name: F.count_if(F.coalesce(_row_predicate(c), F.lit(False))) for c in checks if c.kind in ROW_LEVEL}
+
+
 def failure_counts(relations: dict[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """``(check_name, failures)`` for every check, as one DataFrame."""
     parts = []
@@ -113,13 +118,19 @@ def failure_counts(relations: dict[str, DataFrame], checks: Sequence[Check]) ->
     return out
 
 
-def check_report(spark: SparkSession, relations: dict[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
-    """One row per check: name, relation, column, severity, failures, status."""
+def check_report(spark: SparkSession, relations: dict[str, DataFrame], checks: Sequence[Check], counted: dict[str, int] | None = None) -> DataFrame:
+    """One row per check: name, relation, column, severity, failures, status.
+
+    Failures that are already ``counted``, by check name, are not looked for again.
+    """
+    counted = counted or {}
     meta = spark.createDataFrame(
         [(c.name, c.relation, c.column, c.severity) for c in checks],
         "check_name string, relation string, column_name string, severity string",
     )
-    counts = failure_counts(relations, checks)
+    counts = spark.createDataFrame(list(counted.items()), "check_name string, failures bigint")
+    if rest := [c for c in checks if c.name not in counted]:
+        counts = counts.unionByName(failure_counts(relations, rest))
     return meta.join(counts, "check_name", "left").select(
         "check_name", "relation", "column_name", "severity",
         F.coalesce("failures", F.lit(0)).cast("bigint").alias("failures"),

@@ -172,13 +172,19 @@ def scd2_asof_join(rows: DataFrame, history: DataFrame, key: str, ts_col: str, v
                    prefix: str = "then_") -> DataFrame:
     """Give each row the history version of its key valid at its own time.
 
-    A left join on the key with the validity interval as a residual
-    condition, so rows never multiply (versions of a key do not overlap) and
-    rows without a version keep NULLs. The planner chooses the join by the
-    history's size in bytes; if it shuffles, adaptive execution splits hot keys.
+    A key has one open version, which its later rows meet. The closed ones are
+    spread over the months they touch, so a row meets only those of its own month, however
+    often its key has changed. Rows never multiply, as versions of a key do not overlap; rows
+    without a version keep NULLs. The planner chooses the joins by size in bytes; if they shuffle, adaptive
+    execution splits hot keys.
     """
-    h = history.select(F.col(key).alias("_hk"), "valid_from", "valid_to",
-                       *[F.col(c).alias(prefix + c) for c in value_cols])
+    month = "12 * year({0}) + month({0})"
+    versions = history.select(F.col(key).alias("_key"), "valid_from", "valid_to", F.struct(*value_cols).alias("_values"))
+    opened = versions.where("valid_to IS NULL").select("_key", "valid_from", F.col("_values").alias("_open"))
+    closed = versions.where("valid_to > valid_from").withColumn("_month", F.expr(f"explode(sequence({month.format('valid_from')}, {month.format('valid_to')}))"))
+    closed = closed.select(F.col("_key").alias("_old_key"), F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to"), "_month", F.col("_values").alias("_closed"))
     ts = F.col(ts_col)
-    cond = (rows[key] == h["_hk"]) & (h["valid_from"] <= ts) & (h["valid_to"].isNull() | (h["valid_to"] > ts))
-    return rows.join(h, cond, "left").drop("_hk", "valid_from", "valid_to")
+    met = rows.join(opened, (rows[key] == opened["_key"]) & (opened["valid_from"] <= ts), "left")
+    met = met.join(closed, (rows[key] == closed["_old_key"]) & (F.expr(month.format(f"`{ts_col}`")) == closed["_month"]) & (closed["_from"] <= ts) & (closed["_to"] > ts), "left")
+    found = F.coalesce("_open", "_closed")
+    return met.select(*[rows[c] for c in rows.columns], *[found[c].alias(prefix + c) for c in value_cols])

@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.functions.keys import surrogate_key
@@ -18,9 +18,9 @@ from beatbook.operators import quality as q
 from beatbook.operators import scd
 from beatbook.operators.dimensional import calendar, null_safe_lookup as lookup_join
 from beatbook.operators.dimensional import sequential_key as _sequential_key
+from beatbook.operators.incremental import FLOOR_MARK
 from beatbook.plans import models
 from beatbook.plans.marts import IncidentWarehouse
-from beatbook.session import read_if_exists
 from beatbook.sources.feed import ok_feed, raw_full_reload as _raw_full_reload
 from beatbook.sources.warehouse_io import describe_relation, publish_view
 
@@ -44,8 +44,8 @@ def raw_full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _reloaded_raw(wh: IncidentWarehouse) -> DataFrame:
     """The raw table after a reload: the previous one, or one without rows, if the source is empty."""
-    _raw_full_reload(wh.spark, wh.state(), wh.path("raw_incidents"))
-    raw = read_if_exists(wh.spark, wh.path("raw_incidents"))
+    _raw_full_reload(wh.feed, wh.pull_log, wh.versions("raw_incidents"))
+    raw = wh.stored("raw_incidents")
     return wh.state().limit(0) if raw is None else raw
 
 
@@ -257,9 +257,9 @@ def build_clean_warehouse(spark: SparkSession, data_dir: str, root: str | None =
 def warehouse_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The whole build with an audit before every write.
 
-    Relations are built in dependency order into checkpointed candidates; a
-    candidate is written only when its own checks pass and every relation it
-    reads was written, so a failing relation keeps its previous contents and
+    Relations are built in dependency order. Each is written once, to a new version that no
+    reader sees, while its row-level checks are counted. The version takes effect only if all
+    its checks pass and every relation it reads took effect, so a failing relation keeps its previous contents and
     everything downstream of it is skipped. The checks' results are written to
     ``check_report``. With a ``root``, the tables live there between builds.
     """
@@ -282,23 +282,21 @@ def warehouse_build(spark: SparkSession, data_dir: str, root: str | None = None)
             rows.append((name, 0, 0, "skipped"))
             continue
         try:
-            cand = build(candidates).checkpoint(eager=True)
+            candidate = build(candidates)
         except scd.AmbiguousSnapshotKeyError:
             rows.append((name, 0, 0, "failed"))
             continue
-        candidates[name] = cand
         own = [c for c in checks if c.relation == name]
-        failed = 0
-        if own:
-            report = q.check_report(spark, candidates, own).collect()
-            results += report
-            failed = sum(1 for r in report if r["failures"] > 0)
-        if failed:
-            rows.append((name, len(own), failed, "failed"))
-            continue
-        wh.publish(name, cand)
-        written.add(name)
-        rows.append((name, len(own), 0, "published"))
+        table, seen, counts = wh.versions(name), Observation(), q.row_counts(own)
+        version = table.write(0, candidate.observe(seen, *[n.alias(check) for check, n in counts.items()]) if counts else candidate)
+        candidates[name] = spark.read.parquet(version)
+        report = q.check_report(spark, candidates, own, seen.get if counts else None).collect() if own else []
+        results += report
+        failed = sum(1 for r in report if r["failures"] > 0)
+        if not failed:
+            table.commit(0, version)
+            written.add(name)
+        rows.append((name, len(own), failed, "failed" if failed else "published"))
     wh.publish("check_report", spark.createDataFrame(
         results, "check_name string, relation string, column_name string, severity string, failures bigint, status string"))
     return spark.createDataFrame(rows, "relation string, checks_run int, checks_failed int, status string")
@@ -307,10 +305,10 @@ def warehouse_build(spark: SparkSession, data_dir: str, root: str | None = None)
 def _history_run(wh: IncidentWarehouse, raw: DataFrame) -> DataFrame:
     """The stored category history after one snapshot run over the last ok load's own rows."""
     last = wh.pull_log.where(F.col("status") == "ok").orderBy(F.col("pull_id").desc()).first()
-    landed = models.stage_incidents(raw.where(F.col("pull_id") == last["pull_id"]))
+    pull, pulled_at = (last["pull_id"], last["pulled_at"]) if last else (None, FLOOR_MARK)
+    landed = models.stage_incidents(raw.where(F.col("pull_id") == F.lit(pull)))
     source = scd.snapshot_source(landed, "offense_description", ["offense_category"])
-    stored = read_if_exists(wh.spark, wh.path("snap_offense_categories"))
-    return scd.scd2_check_run(stored, source, "offense_description", ["offense_category"], last["pulled_at"])
+    return scd.scd2_check_run(wh.stored("snap_offense_categories"), source, "offense_description", ["offense_category"], pulled_at)
 
 
 def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:

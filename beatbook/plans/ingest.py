@@ -7,18 +7,20 @@
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beatbook.functions.casts import parse_decimal_text, parse_timestamp_text
 from beatbook.operators.dimensional import CALENDAR_TYPES
 from beatbook.plans import models
 from beatbook.plans.marts import IncidentWarehouse
-from beatbook.session import read_if_exists, read_table, scratch_path
+from beatbook.session import read_table, scratch_path
 from beatbook.sources import json_records as jr
 from beatbook.sources import warehouse_io as io
-from beatbook.sources.feed import STATE_COLUMNS
+from beatbook.sources.feed import RECORD_COLUMNS, STATE_COLUMNS
+from beatbook.sources.versioned_table import VersionedTable
 
 
 RAW_RECORDS = "extract_id bigint, " + ", ".join(f"`{c}` string" for c in jr.RECORD_FIELDS)
@@ -94,7 +96,9 @@ def replace_raw_records(spark: SparkSession, pages: DataFrame, root: str) -> int
         return 0
     spool = scratch_path(spark, "api_spool")
     io.jsonl_write(records, spool)
-    return io.materialize_table(spark, spark.read.schema(RAW_RECORDS).json(spool), f"{root}/raw_incidents").count()
+    table = VersionedTable(spark, f"{root}/raw_incidents")
+    table.commit(0, table.write(0, spark.read.schema(RAW_RECORDS).json(spool)))
+    return table.current().count()
 
 
 def ingest_paged_api(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -105,7 +109,7 @@ def ingest_paged_api(spark: SparkSession, data_dir: str, root: str | None = None
     """
     root = root or scratch_path(spark, "api_ingest")
     replace_raw_records(spark, read_table(spark, data_dir, "api_pages"), root)
-    raw = read_if_exists(spark, f"{root}/raw_incidents")
+    raw = VersionedTable(spark, f"{root}/raw_incidents").current()
     return spark.createDataFrame([], RAW_RECORDS) if raw is None else raw
 
 
@@ -155,21 +159,87 @@ def parse_landed_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return records, rejects
 
 
-def land_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records of the landed JSON-lines files; other lines go to quarantine."""
-    lines = read_table(spark, data_dir, "feed_lines")
+def parsed_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(records, rejects)`` of JSON lines (file_name, line_no, line); blank lines are neither."""
     parsed = lines.select("file_name", "line_no", "line",
                           jr.parse_record_line(jr.strip_bom(F.col("line"))).alias("p")).checkpoint()
     records = parsed.where(F.col("p.kind") == "record").select(
         "file_name", "line_no", *[F.col("p." + c).alias(c) for c in jr.RECORD_FIELDS]
     )
-    rejects = parsed.where(F.col("p.kind") == "reject").select("file_name", "line_no", "line")
-    root = scratch_path(spark, "landing")
+    return records, parsed.where(F.col("p.kind") == "reject").select("file_name", "line_no", "line")
+
+
+def land_json_lines(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Records of the landed JSON-lines files; other lines go to quarantine.
+
+    With a ``root``, both are appended to the tables there; ``load_new_files`` takes each file once.
+    """
+    records, rejects = parsed_lines(read_table(spark, data_dir, "feed_lines"))
+    root = root or scratch_path(spark, "landing")
     rejects.write.mode("append").parquet(f"{root}/quarantine")
     records.write.mode("append").parquet(f"{root}/raw_incidents")
     return spark.read.parquet(f"{root}/raw_incidents")
 
 
+def apply_files(raw: DataFrame, records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The raw table after each file's records in order of file name, and what became of each.
+
+    Of a file's records with one ``sys_id`` the latest counts. It is ``new`` if the table lacks the id,
+    ``replaced`` an older row, or is ``ignored``. All files are applied in one pass: a row's fate
+    depends only on the latest update time before it. Returns ``(table, fates)``.
+    """
+    values = [c for c in raw.columns if c != "sys_id"]
+    latest = records.groupBy("file_name", "sys_id").agg(F.max_by(F.struct(*values), F.struct("sys_updated_at", "line_no")).alias("v"))
+    changed = latest.select("sys_id", F.lit(1).alias("turn"), "file_name", "v.*")
+    touched = changed.select("sys_id").distinct()
+    stored = raw.join(touched, "sys_id", "left_semi").select("sys_id", F.lit(0).alias("turn"), F.lit(None).cast("string").alias("file_name"), *values)
+    own = Window.partitionBy("sys_id").orderBy("turn", "file_name")
+    # A struct orders a missing time before all others.
+    time = F.struct("sys_updated_at")
+    before = F.max(time).over(own.rowsBetween(Window.unboundedPreceding, -1))
+    fate = F.when(F.col("turn") == 0, "stored").when(before.isNull(), "new").when(time > before, "replaced").otherwise("ignored")
+    judged = stored.unionByName(changed).withColumn("fate", fate).checkpoint()
+    newest = judged.where("fate != 'ignored'").groupBy("sys_id").agg(F.max_by(F.struct(*values), F.struct("turn", "file_name")).alias("v"))
+    table = raw.join(touched, "sys_id", "left_anti").select("sys_id", *values).unionByName(newest.select("sys_id", "v.*"))
+    return table.select(*raw.columns), judged.where("turn = 1").select("file_name", "fate")
+
+
+def load_new_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Bring landed files into the raw table, each file once; a row per file tells what it changed.
+
+    The raw table starts as the source state. With a ``root``, the table, the file log and the quarantined
+    lines live there between calls, and a call reads only files that the log lacks. A file's
+    rows and its log entry take effect together.
+    """
+    wh = IncidentWarehouse(spark, data_dir, root)
+    versions = wh.versions("files")
+    last = versions.last_commit()
+    lines = read_table(spark, data_dir, "feed_lines")
+    if last:
+        raw, log, quarantine = (spark.read.parquet(f"{last[1]}/{name}") for name in ("raw_incidents", "file_log", "quarantine"))
+        lines = lines.join(log.select("file_name"), "file_name", "left_anti")
+        if lines.isEmpty():
+            return log
+    else:
+        raw = wh.state().select(*RECORD_COLUMNS)
+    records, rejects = parsed_lines(lines)
+    nameless = records.where("sys_id IS NULL").select("file_name", "line_no").join(lines, ["file_name", "line_no"]).select(*rejects.columns)
+    rejects = rejects.unionByName(nameless)
+    table, fates = apply_files(raw, records.where("sys_id IS NOT NULL"))
+    counts = [
+        lines.select("file_name", F.lit("file").alias("fate")).distinct(), records.select("file_name", F.lit("record").alias("fate")),
+        rejects.select("file_name", F.lit("rejected").alias("fate")), fates,
+    ]
+    names = {"records": "record", "rejected_lines": "rejected", "new_rows": "new", "replaced_rows": "replaced", "ignored_rows": "ignored"}
+    entries = reduce(DataFrame.unionByName, counts).groupBy("file_name").agg(*[F.count_if(F.col("fate") == fate).alias(name) for name, fate in names.items()])
+    folder = versions.new_folder(0)
+    table.write.parquet(f"{folder}/raw_incidents")
+    (log.unionByName(entries) if last else entries).write.parquet(f"{folder}/file_log")
+    (quarantine.unionByName(rejects) if last else rejects).write.parquet(f"{folder}/quarantine")
+    versions.commit(0, folder)
+    return spark.read.parquet(f"{folder}/file_log")
+
+
 def calendar_days(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(days, rejects)`` from the calendar's CSV lines (line_no, line).
 
@@ -288,7 +358,7 @@ def build_from_downloads(spark: SparkSession, data_dir: str, root: str | None =
         values = F.struct(*[c for c in taken.columns if c != "sys_id"])
         newest = taken.where("sys_id IS NOT NULL").groupBy("sys_id").agg(F.max_by(values, F.struct("sys_updated_at", "extract_id")).alias("v"))
         wh.publish("downloaded_incidents", newest.select("sys_id", "v.*"))
-    raw = read_if_exists(spark, wh.path("downloaded_incidents"))
+    raw = wh.stored("downloaded_incidents")
     raw = spark.createDataFrame([], RAW_RECORDS) if raw is None else raw
     facts = models.fact_rows(models.stage_incidents(raw, extra=["sys_id"]), extra=["sys_id"])
     return wh.publish("fct_downloaded_incidents", facts.select("sys_id", *models.FACT_COLUMNS))

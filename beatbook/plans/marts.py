@@ -13,14 +13,17 @@ reads it back; the build jobs use it where a table must be replaced.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from beatbook.operators.dimensional import calendar
 from beatbook.plans import models
 from beatbook.session import read_table, scratch_path
 from beatbook.sources.feed import source_state
+from beatbook.sources.versioned_table import VersionedTable
 from beatbook.sources.warehouse_io import with_comments
 
 
@@ -30,6 +33,7 @@ class IncidentWarehouse:
     def __init__(self, spark: SparkSession, data_dir: str, root: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        self.kept = root is not None
         self.root = root or scratch_path(spark, "warehouse")
         self._published: dict[str, DataFrame] = {}
 
@@ -54,18 +58,30 @@ class IncidentWarehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def publish(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        """Replace table ``name`` with ``df`` and return it read back."""
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
-        out = self.spark.read.parquet(self.path(name))
-        self._published[name] = out
-        return out
+    def versions(self, name: str) -> VersionedTable:
+        """Where table ``name`` is published, version by version."""
+        return VersionedTable(self.spark, self.path(name))
+
+    def publish(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Replace table ``name`` with ``df`` and return it read back.
+
+        Readers keep the previous contents until the new ones are complete, so a write
+        that fails midway changes nothing.
+        """
+        table = self.versions(name)
+        path = table.write(0, df, partition_by)
+        table.commit(0, path)
+        self._published[name] = self.spark.read.parquet(path)
+        return self._published[name]
+
+    def stored(self, name: str) -> DataFrame | None:
+        """Table ``name`` as last published; None if it never was."""
+        return self.versions(name).current()
 
     def table(self, name: str) -> DataFrame:
-        """A relation of the warehouse, built (with what it reads) on first use."""
+        """A relation of the warehouse: as stored below the root that was given, or built on first use."""
+        if name not in self._published and self.kept and (found := self.stored(name)) is not None:
+            self._published[name] = found
         if name not in self._published:
             builders = {
                 "raw_incidents": lambda: self.state(),
@@ -78,6 +94,20 @@ class IncidentWarehouse:
             self._published[name] = builders[name]()
         return self._published[name]
 
+    def store_star(self) -> None:
+        """Store the dimensions and the fact, by offense month, from the source as it stands.
+
+        The calendar carries the month too, so reports that pick years read only those months' files.
+        """
+        staged = self.store("stg_incidents", self.staged_view())
+        self.publish("dim_location", models.dim_location(staged))
+        self.publish("dim_offense", models.dim_offense(staged))
+        month = F.floor(F.col("date_key") / 100).cast("int").alias("offense_month")
+        self.publish("dim_date", calendar(self.spark).select("*", month))
+        facts = models.fact_rows(staged).select("*", month)
+        # A month's rows meet in few tasks, or every task would write a file for every month.
+        self.publish("fct_incidents", facts.hint("rebalance", "offense_month"), ["offense_month"])
+
     def store(self, name: str, df: DataFrame) -> DataFrame:
         """Write a relation that several steps read, by column, apart from the published tables."""
         path = self.path(f"_shared/{name}-{uuid.uuid4().hex[:8]}")

@@ -31,19 +31,42 @@ LAST_LOAD_DAY = dt.date(2025, 12, 29)
 
 
 def _star(wh: IncidentWarehouse, *dims: str) -> DataFrame:
-    keys = {"dim_date": "date_key", "dim_location": "location_key", "dim_offense": "offense_key"}
+    keys = {"dim_date": ["date_key"], "dim_location": ["location_key"], "dim_offense": ["offense_key"]}
+    if "offense_month" in wh.fact.columns:  # stored by month: the join tells the scan which months to read
+        keys["dim_date"].append("offense_month")
     return star_join(wh.fact, [(wh.table(d), keys[d]) for d in dims])
 
 
+def dashboard_totals(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Incidents for every choice of year, precinct and category, each kept apart or totalled.
+
+    The star is stored from the source as it stands, and the totals are computed from the
+    stored tables and replaced in one write. ``all_years``, ``all_precincts`` and ``all_categories`` tell a total
+    from the group of incidents without a value. With a ``root``, all tables live there, and reports
+    that take the same ``root`` read them.
+    """
+    wh = IncidentWarehouse(spark, data_dir, root)
+    wh.store_star()
+    levels = {"year": "all_years", "precinct": "all_precincts", "offense_category": "all_categories"}
+    # The keys' own totals first: the joins and the eight levels then see few rows.
+    keys = [k for k in wh.fact.columns if k in ("date_key", "location_key", "offense_key", "offense_month")]
+    summed = wh.fact.groupBy(*keys).agg(F.sum("incident_count").alias("incidents"))
+    star = star_join(summed, [(wh.table("dim_date"), ["date_key", "offense_month"]), (wh.table("dim_location"), "location_key"), (wh.table("dim_offense"), "offense_key")])
+    groups = star.groupBy(*levels).agg(F.sum("incidents").alias("n"))
+    totals = groups.cube(*levels).agg(F.sum("n").cast("bigint").alias("incidents"), *[(F.grouping(c) == 1).alias(flag) for c, flag in levels.items()])
+    return wh.publish("dashboard_totals", totals.select(*levels, *levels.values(), "incidents"))
+
+
 def incidents_by_year_category(spark: SparkSession, data_dir: str, first_year: int = 2022,
-                               last_year: int = 2024, limit: int = 20) -> DataFrame:
+                               last_year: int = 2024, limit: int = 20, root: str | None = None) -> DataFrame:
     """Incidents per year and category, largest first within each year.
 
     The fact joins the calendar and the offense dimension (orphans drop out);
     the limit is global, with the category as the last sort key so the
-    result is deterministic.
+    result is deterministic. With the ``root`` of a stored star (see ``dashboard_totals``), only
+    the years' months of the fact are read, and nothing of the feed.
     """
-    wh = IncidentWarehouse(spark, data_dir)
+    wh = IncidentWarehouse(spark, data_dir, root)
     j = _star(wh, "dim_date", "dim_offense")
     j = j.where(F.col("year").between(first_year, last_year) & F.col("offense_category").isNotNull())
     g = j.groupBy("year", "offense_category").agg(F.sum("incident_count").cast("bigint").alias("incident_count"))

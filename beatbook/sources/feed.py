@@ -7,9 +7,11 @@ source row (``sys_id``) among completed loads up to it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from beatbook.sources.versioned_table import VersionedTable
+
 # The eleven columns the source sends for every record, in landing order.
 SOURCE_COLUMNS = [
     "incident_number",
@@ -69,14 +71,15 @@ def source_state(feed: DataFrame, pull_log: DataFrame, upto_pull: int | None = N
     return latest_versions(rows).select(*STATE_COLUMNS)
 
 
-def raw_full_reload(spark: SparkSession, state: DataFrame, table_path: str) -> int:
-    """Replace the raw table at ``table_path`` with ``state`` in one write.
+def raw_full_reload(feed: DataFrame, pull_log: DataFrame, table: VersionedTable) -> int:
+    """Replace the raw table with the source state after the last completed load.
 
-    An empty input writes nothing and keeps the previous table; the return
-    value is the number of rows loaded (0 then). The count is taken from the
-    written files, so the input is computed once.
+    Returns the number of rows loaded, counted by the job that writes them. If no completed load
+    landed a row, nothing is written and the previous table stays.
     """
-    if state.isEmpty():
+    if ok_feed(feed, pull_log).isEmpty():  # before the shuffle by source row
         return 0
-    state.write.mode("overwrite").parquet(table_path)
-    return spark.read.parquet(table_path).count()
+    loaded = Observation()
+    state = source_state(feed, pull_log).observe(loaded, F.count("*").alias("rows"))
+    table.commit(0, table.write(0, state))
+    return loaded.get["rows"]

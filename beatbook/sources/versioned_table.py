@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,10 +50,10 @@ class VersionedTable:
         self._made.append(path)
         return path
 
-    def write(self, pull_id: int, table: DataFrame) -> str:
+    def write(self, pull_id: int, table: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write a version that no reader sees yet; returns its folder."""
         path = self.new_folder(pull_id)
-        table.write.parquet(path)
+        (table.write.partitionBy(*partition_by) if partition_by else table.write).parquet(path)
         return path
 
     def commit(self, pull_id: int, path: str, **details: int | None) -> None:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from beatbook.plans import ingest
 from beatbook.sources import json_records as jr
 from beatbook.sources.paged_api import latest_by_id, read_paged_api
+from beatbook.sources.versioned_table import VersionedTable
 
 PAGE_SCHEMA = ("extract_id bigint, page_no int, page_offset bigint, page_limit int, status int, "
                "fetched_at timestamp_ntz, body string")
@@ -77,7 +78,7 @@ def test_raw_table_changes_only_with_a_complete_extract(spark, tmp_path):
     complete = _pages(spark, [(1, 0, 200, body), (1, 1, 200, "[]")])  # the first page is full
     assert ingest.replace_raw_records(spark, complete, root) == 1
     assert ingest.replace_raw_records(spark, _pages(spark, [(2, 0, 500, None)]), root) == 0
-    assert [r.extract_id for r in spark.read.parquet(f"{root}/raw_incidents").collect()] == [1]
+    assert [r.extract_id for r in VersionedTable(spark, f"{root}/raw_incidents").current().collect()] == [1]
 
 
 def test_landed_lines_split_into_records_and_quarantine(spark):

@@ -91,12 +91,10 @@ def test_append_new_columns_laws(spark, sf0001):
 
 
 def test_raw_reload_keeps_old_table_on_empty_input(spark, sf0001):
-    from beatbook.session import scratch_path
     from beatbook.sources.feed import raw_full_reload
 
     wh = IncidentWarehouse(spark, sf0001)
-    path = scratch_path(spark, "raw_reload")
-    n = raw_full_reload(spark, wh.state(), path)
+    n = raw_full_reload(wh.feed, wh.pull_log, wh.versions("raw_incidents"))
     assert n == wh.state().count() > 0
-    assert raw_full_reload(spark, wh.state().limit(0), path) == 0
-    assert spark.read.parquet(path).count() == n
+    assert raw_full_reload(wh.feed.limit(0), wh.pull_log, wh.versions("raw_incidents")) == 0
+    assert wh.stored("raw_incidents").count() == n

@@ -11,7 +11,6 @@ import math
 import random
 
 from beatbook.plans import builds, history, ingest, loads, models, reports
-from beatbook.session import read_if_exists
 from beatbook.sources.feed import STATE_COLUMNS
 from beatbook.sources.versioned_table import VersionedTable
 from brute import first_loads
@@ -37,17 +36,17 @@ def test_clean_data_is_published_and_a_bad_load_changes_nothing(spark, tmp_path)
     first = builds.warehouse_build(spark, _land(spark, tmp_path / "one", clean), root).collect()
     assert [r.status for r in first] == ["published"] * 6
     names = [r.relation for r in first if r.relation != "dim_date"]
-    before = {n: rows_of_spark(read_if_exists(spark, f"{root}/{n}")) for n in names}
+    before = {n: rows_of_spark(VersionedTable(spark, f"{root}/{n}").current()) for n in names}
     assert len(before["fct_incidents"]) == 2 and len(before["snap_offense_categories"]) == 2
-    assert read_if_exists(spark, f"{root}/check_report").count() == 20
+    assert VersionedTable(spark, f"{root}/check_report").current().count() == 20
 
     bad = builds.warehouse_build(spark, _land(spark, tmp_path / "two", [*clean, (2, "c", None, "2023-05-03", "arson", "fire")]), root)
     assert {r.relation: r.status for r in bad.collect()} == dict.fromkeys(names, "skipped") | {"stg_incidents": "failed", "dim_date": "published"}
-    assert {n: rows_of_spark(read_if_exists(spark, f"{root}/{n}")) for n in names} == before
+    assert {n: rows_of_spark(VersionedTable(spark, f"{root}/{n}").current()) for n in names} == before
 
     moved = builds.warehouse_build(spark, _land(spark, tmp_path / "three", [*clean, (2, "c", "3", "2023-05-03", "arson", "fire")]), root)
     assert {r.status for r in moved.collect()} == {"published"}
-    versions = read_if_exists(spark, f"{root}/snap_offense_categories").where("offense_description = 'arson'").collect()
+    versions = VersionedTable(spark, f"{root}/snap_offense_categories").current().where("offense_description = 'arson'").collect()
     assert {(r.offense_category, r.valid_from, r.valid_to) for r in versions} == {("arson", LOADS[0][1], LOADS[1][1]), ("fire", LOADS[1][1], None)}
 
 
@@ -57,10 +56,10 @@ def test_rows_that_break_checks_are_set_aside(spark, tmp_path):
     root = str(tmp_path / "warehouse")
     fact = builds.build_clean_warehouse(spark, _land(spark, tmp_path / "data", rows), root)
     assert [r.incident_id for r in fact.collect()] == ["1"]
-    aside = read_if_exists(spark, f"{root}/quarantined_incidents").collect()
+    aside = VersionedTable(spark, f"{root}/quarantined_incidents").current().collect()
     assert sorted((r.incident_id or "", r.reasons) for r in aside) == [
         ("", ["null_id", "null_date"]), ("2", ["repeated_id"]), ("2", ["repeated_id", "before_calendar"]), ("3", ["future_date"])]
-    assert read_if_exists(spark, f"{root}/dim_offense").count() == 1
+    assert VersionedTable(spark, f"{root}/dim_offense").current().count() == 1
 
 
 def test_refresh_at_the_last_load_equals_a_full_build(spark, sf0001, tmp_path):
@@ -136,7 +135,7 @@ def test_only_downloads_with_every_counted_record_are_used(spark, tmp_path):
     spark.createDataFrame(counts, "extract_id bigint, counted_at timestamp_ntz, status int, record_count bigint").write.parquet(str(tmp_path / "api_counts.parquet"))
     fact = ingest.build_from_downloads(spark, str(tmp_path), str(tmp_path / "root"))
     assert {(r.sys_id, r.street_address) for r in fact.collect()} == {("a", "new"), ("b", "b")} and fact.columns == ["sys_id", *models.FACT_COLUMNS]
-    audit = spark.read.parquet(str(tmp_path / "root/download_audit")).collect()
+    audit = VersionedTable(spark, str(tmp_path / "root/download_audit")).current().collect()
     assert {(r.extract_id, r.records, r.expected_records, r.accepted) for r in audit} == {(1, 2, 2, True), (2, 2, 2, True), (3, 1, 2, False), (4, 1, None, False)}
 
 
