@@ -155,17 +155,17 @@ def near_duplicate_groups(documents: DataFrame, size: int = 2) -> DataFrame:
     def near(x: str, y: str) -> Column:
         return estimated_similarity(x, y) >= LEAST_ESTIMATE
 
-    def confirm(pairs: DataFrame) -> DataFrame:
-        likely = stored(pairs, "likely-pairs")
-        needed = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    def sets(needed: DataFrame) -> DataFrame:
         named = nodes.select("node", "doc_id", "text_key").join(needed, "node").groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).agg(F.min("node").alias("node"))
         found = texts.join(named, F.expr("doc_id <=> id AND text_key = key")).select("node", "text").dropDuplicates(["node"])
-        sets = stored(with_sets(found, size), "shingle-sets")
-        compared = likely.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").select("a", "b", F.size("x").alias("n"), F.size("y").alias("m"), F.size(F.array_intersect("x", "y")).alias("common"))
-        return compared.where(f"100 * common >= {PERCENT} * (n + m - common)").select("a", "b")
+        return with_sets(found, size).withColumnRenamed("shingles", "detail")
+
+    def linked(x: str, y: str) -> Column:
+        # The shared part of the union, without writing the intersection twice.
+        return F.expr(f"{100 + PERCENT} * size(array_intersect({x}, {y})) >= {PERCENT} * (size({x}) + size({y}))")
 
     members = nodes.select(F.explode("bands").alias("bucket"), "node")
-    groups = bucket_groups(members, nodes.select("node", F.col("planes").alias("sketch")), near, confirm)
+    groups = bucket_groups(members, nodes.select("node", F.col("planes").alias("sketch")), near, sets, linked)
     placed = classes.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     names = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = placed.join(names, "root").select("set_key", "component_id")
