@@ -57,9 +57,10 @@ def _shuffled(sized: DataFrame) -> DataFrame:
     """Add ``start``, each document's place on its source's line of words.
 
     Places are summed up within slices of a source and over the slices' totals,
-    so a source of any size is spread over many tasks.
+    so a source of any size is spread over many tasks. The order follows ids and texts, so it
+    does not depend on how the rows are split; only equal rows may change places.
     """
-    sliced = sized.withColumn("place", F.xxhash64("doc_id", "row")).withColumn("slice", F.pmod("place", F.lit(1024)))
+    sliced = sized.withColumn("slice", F.pmod("place", F.lit(1024)))
     totals = sliced.groupBy("number", "slice").agg(F.sum("size").alias("words"))
     before = totals.select("number", "slice", (F.sum("words").over(Window.partitionBy("number").orderBy("slice")) - F.col("words")).alias("before"))
     order = Window.partitionBy("number", "slice").orderBy("place", "row")
@@ -103,7 +104,7 @@ def mixed(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     spark = documents.sparkSession
     size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint")
-    sized = stored(documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.col("source").cast("string").alias("source"), size.alias("size")), "document-sizes")
+    sized = stored(documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.col("source").cast("string").alias("source"), size.alias("size"), F.xxhash64("doc_id", "text").alias("place")), "document-sizes")
     sources = sized.groupBy("source").agg(F.sum("size").alias("size")).orderBy(F.col("source").asc_nulls_last()).collect()
     shares = targets([r["size"] for r in sources])
     rows = [{"number": i, "name": r.source, "source_size": r["size"], "target": share} for i, (r, share) in enumerate(zip(sources, shares))]

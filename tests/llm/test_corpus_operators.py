@@ -14,7 +14,7 @@ import pytest
 import zstandard
 
 import corpus_pipeline
-from beatbook.llm import conversations, decontamination, fingerprints, languages, mixing, near_duplicates, quality, repeated_lines, secrets, web_archives
+from beatbook.llm import conversations, decontamination, fingerprints, groups, languages, mixing, near_duplicates, quality, repeated_lines, secrets, web_archives
 from beatbook.llm.text_arrays import NON_SPACE, byte_grams, find_words, text_slices
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint, row bigint, gone string, hash string"
@@ -273,3 +273,17 @@ def test_archives_round_trip_and_damage(spark, tmp_path):
     (tmp_path / "bad.warc.zst").write_bytes(zstandard.ZstdCompressor().compress(b"WARC/1.1\r\nWARC-Type: response\r\n\r\nbody"))
     damaged = web_archives.read_archives(spark.createDataFrame([(f"{tmp_path}/{n}.warc.zst",) for n in ("cut", "bad")], "path string")).where("error IS NOT NULL").collect()
     assert sorted(r.error.split(":")[0] for r in damaged) == ["damaged frame", "no valid header"]
+
+
+def test_crowded_buckets_find_the_same_groups(spark, monkeypatch):
+    monkeypatch.setattr(groups, "CROWD", 3)
+    test_near_duplicate_groups_equal_brute_force(spark, documents(spark, []), documents(spark, ODD))
+    lines = [words(500 + i, 20) for i in range(10)]
+    copies = [[*line[:9], f"changed{n}", *line[10:]] for line in lines for n in range(6)]
+    assert removed_lines(spark, ["\n".join(map(" ".join, part)) for part in (lines, copies)]) == [0, 60]
+
+
+def test_the_mix_does_not_depend_on_partitions(spark):
+    docs = documents(spark, [(i % 90, " ".join(words(i, 5 + i % 50)), f"s{i % 5}") for i in range(100)] + [(1, None), (7, "x y"), (7, "x y")])
+    taken = [sorted(str(tuple(r)) for r in mixing.mixture(docs.repartition(n, "text")).collect()) for n in (1, 4, 7)]
+    assert taken[0] == taken[1] == taken[2]
