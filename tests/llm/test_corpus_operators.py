@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import zstandard
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from beatbook.llm import conversations, decontamination, fingerprints, groups, languages, mixing, near_duplicates, quality, repeated_lines, secrets, web_archives
@@ -287,3 +288,21 @@ def test_the_mix_does_not_depend_on_partitions(spark):
     docs = documents(spark, [(i % 90, " ".join(words(i, 5 + i % 50)), f"s{i % 5}") for i in range(100)] + [(1, None), (7, "x y"), (7, "x y")])
     taken = [sorted(str(tuple(r)) for r in mixing.mixture(docs.repartition(n, "text")).collect()) for n in (1, 4, 7)]
     assert taken[0] == taken[1] == taken[2]
+
+
+def test_lines_are_nearly_equal_by_their_edit_distance(spark):
+    pick = random.Random(5)
+    pairs = [("", ""), ("a", ""), ("same", "same"), ("aaaa", "aaaaa"), ("abcabc", "abc"), ("żółw🐢" * 5, "żółw🐢" * 6)]
+    for _ in range(300):
+        line = "".join(pick.choices("ab é", k=pick.randrange(40)))
+        at, end = sorted(pick.choices(range(len(line) + 1), k=2))
+        pairs.append((line, line[:at] + "".join(pick.choices("ab é", k=pick.randrange(6))) + line[end:]))
+    plain = F.expr(f"levenshtein(a, b) <= cast({repeated_lines.MOST_DIFFERENT} * greatest(length(a), length(b)) AS int)")
+    found = spark.createDataFrame(pairs, "a string, b string").select(repeated_lines.nearly_equal("a", "b").alias("fast"), plain.alias("plain")).collect()
+    assert all(r.fast == r.plain for r in found) and {r.fast for r in found} == {True, False}
+
+
+def test_very_long_near_lines_are_compared_quickly(spark):
+    line = F.repeat(F.lit("some words in a row "), 50_000)
+    pair = spark.range(1).select(F.concat(F.lit("start "), line, F.lit("one "), line).alias("a"), F.concat(F.lit("start "), line, F.lit("other "), line).alias("b"))
+    assert pair.select(repeated_lines.nearly_equal("a", "b")).first()[0]
