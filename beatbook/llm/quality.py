@@ -125,8 +125,8 @@ def train(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) ->
     return fit([example[1:] for example in examples])
 
 
-def scored(documents: DataFrame, model: Classifier) -> DataFrame:
-    """Add ``score``, the probability of label 1, to rows with a text.
+def scored(documents: DataFrame, model: Classifier, name: str = "score") -> DataFrame:
+    """Add the probability of label 1 as a column, which replaces one of the same name.
 
     Null, empty and blank texts have no pieces and get the score of a text about
     which nothing is known.
@@ -148,7 +148,7 @@ def scored(documents: DataFrame, model: Classifier) -> DataFrame:
                 odds.append(base + total / (PRIOR_PIECES + pieces))
             yield pa.array(1 / (1 + np.exp(-np.concatenate(odds or [np.zeros(0)]))))
 
-    return documents.withColumn("score", F.arrow_udf(score, "double")("text"))
+    return documents.withColumn(name, F.arrow_udf(score, "double")("text"))
 
 
 def held_out(column: str, folds: int, fold: int) -> F.Column:

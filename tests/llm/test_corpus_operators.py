@@ -306,3 +306,15 @@ def test_very_long_near_lines_are_compared_quickly(spark):
     line = F.repeat(F.lit("some words in a row "), 50_000)
     pair = spark.range(1).select(F.concat(F.lit("start "), line, F.lit("one "), line).alias("a"), F.concat(F.lit("start "), line, F.lit("other "), line).alias("b"))
     assert pair.select(repeated_lines.nearly_equal("a", "b")).first()[0]
+
+
+def test_stages_leave_columns_of_any_name_alone(spark, tmp_path):
+    text, passage = " ".join(words(70, 60)), " ".join(words(71, 30))
+    rows = [(1, text), (2, text), (3, passage), (4, " ".join(words(72, 60))), (None, None), (5, "")]
+    docs = documents(spark, rows).selectExpr("*", "-1.5 AS score", "'a' AS gone_id", "'b' AS gone_key", "'c' AS text_key", "'d' AS kept")
+    spark.createDataFrame([(3, 1), (4, 1)], "doc_id bigint, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([("item", passage)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for stage, left in ((corpus_pipeline.good_quality, {1, 2, 3, 4, 5, None}), (corpus_pipeline.one_of_each_group, {1, 3, 4, 5, None}), (corpus_pipeline.uncontaminated, {1, 2, 4, 5, None})):
+        kept = stage(spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == left
+        assert kept.exceptAll(docs).isEmpty()
