@@ -11,6 +11,7 @@ import pytest
 from beatbook.plans import loads, runs
 from beatbook.plans.marts import IncidentWarehouse
 from beatbook.sources.feed import STATE_COLUMNS
+from beatbook.streaming import feed_stream
 from brute import first_loads, sequential_fact
 from oracle import rows_of_spark
 
@@ -135,3 +136,9 @@ def test_no_completed_load_gives_empty_tables(spark, tmp_path):
     data = land(spark, tmp_path, [(3, False, [])])
     for job in (runs.weekly_warehouse_runs, runs.incremental_daily_summary, loads.incremental_fct_incidents):
         assert job(spark, data).count() == 0
+
+
+def test_streamed_loads_equal_runs(spark, tmp_path):
+    folder = land(spark, tmp_path / "feed", made_up_loads(9, 7))
+    streamed = feed_stream.stream_fct_upsert(spark, folder, str(tmp_path / "stream"))
+    assert rows_of_spark(streamed) == rows_of_spark(loads.incremental_fct_incidents(spark, folder))
