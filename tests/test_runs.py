@@ -132,6 +132,13 @@ def test_rows_without_a_number_are_set_aside(spark, tmp_path):
     assert "s97" in aside and not aside["s97"].in_fact and all(r.incident_id is None for r in aside.values())
 
 
+def test_a_run_writes_recent_rows_only(spark, tmp_path):
+    days = [[(f"s{load}-{i}", f"n{load}-{i}", START + load * WEEK - dt.timedelta(hours=i), "theft", "a", "east") for i in range(9)] for load in range(1, 8)]
+    job = runs.LoadRuns(IncidentWarehouse(spark, land(spark, tmp_path, [(load, True, rows) for load, rows in enumerate(days, 1)])), str(tmp_path / "fact"))
+    job.run()
+    assert job.current().count() == 63 and job.rows().count() <= 28  # three loads and one row of a fourth
+
+
 def test_no_completed_load_gives_empty_tables(spark, tmp_path):
     data = land(spark, tmp_path, [(3, False, [])])
     for job in (runs.weekly_warehouse_runs, runs.incremental_daily_summary, loads.incremental_fct_incidents):
