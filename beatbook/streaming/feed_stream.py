@@ -48,7 +48,8 @@ class DailyCountStreamHandler:
         last = self.table.last_commit()
         if newest is None or (last and newest <= last[0]):
             return
-        rows = ok_feed(self.wh.feed, self.wh.pull_log, newest).select("sys_id", "pull_id", "offense_date")
+        # Days instead of the source's texts, as all earlier rows are shuffled.
+        rows = ok_feed(self.wh.feed, self.wh.pull_log, newest).select("sys_id", "pull_id", parse_timestamp_text("offense_date").cast("date").alias("offense_date"))
         if last:
             new = latest_versions(rows.where(F.col("pull_id") > last[0]))
             old = latest_versions(rows.where(F.col("pull_id") <= last[0]).join(new.select("sys_id"), "sys_id", "left_semi"))
@@ -61,7 +62,7 @@ class DailyCountStreamHandler:
 
     @staticmethod
     def _days(versions: DataFrame, n: int) -> DataFrame:
-        return versions.select(parse_timestamp_text("offense_date").cast("date").alias("offense_date"), F.lit(n).cast("bigint").alias("n"))
+        return versions.select("offense_date", F.lit(n).cast("bigint").alias("n"))
 
 
 def run_stream(stream: DataFrame, handler, checkpoint: str, query_name: str) -> int:
