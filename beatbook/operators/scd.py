@@ -51,35 +51,29 @@ def ambiguous_keys(source: DataFrame, key: str) -> DataFrame:
 
 
 def scd2_check_run(history: DataFrame | None, source: DataFrame, key: str, check_cols: Sequence[str],
-                   run_ts: dt.datetime) -> DataFrame:
+                   run_ts: dt.datetime, check: bool = True) -> DataFrame:
     """Apply one ``check``-strategy snapshot run and return the new history.
 
     New keys open a version; a key whose checked values differ (NULL-safe)
     from its open version closes it at ``run_ts`` and opens a new one; keys
     absent from the source stay as they are. A key with two source rows makes
-    the run raise :class:`AmbiguousSnapshotKeyError` before anything changes.
+    the run raise :class:`AmbiguousSnapshotKeyError` before anything changes;
+    without ``check``, the caller has looked for such keys.
     """
-    if not ambiguous_keys(source, key).isEmpty():
+    if check and not ambiguous_keys(source, key).isEmpty():
         raise AmbiguousSnapshotKeyError(f"snapshot source repeats {key}")
     ts = F.lit(run_ts).cast("timestamp_ntz")
-    src = source.alias("s")
     if history is None:
-        opened = src.select(key, *check_cols)
-        return _open(opened, key, check_cols, ts)
-    open_rows = history.where(F.col("valid_to").isNull()).alias("h")
-    j = src.join(open_rows, F.col(f"s.{key}") == F.col(f"h.{key}"), "left")
-    changed_or_new = j.where(F.col(f"h.{key}").isNull() | ~_null_safe_equal(check_cols, "s", "h")).select(
-        *[F.col(f"s.{c}").alias(c) for c in [key, *check_cols]],
-        F.col(f"h.{key}").isNotNull().alias("_close"),
-    )
-    to_close = changed_or_new.where("_close").select(key)
-    closes = F.col("valid_to").isNull() & F.col("_hit").isNotNull()
-    marked = history.join(to_close.withColumn("_hit", F.lit(True)), key, "left")
-    kept = marked.select(
-        *[c for c in history.columns if c != "valid_to"],
-        F.when(closes, ts).otherwise(F.col("valid_to")).alias("valid_to"),
-    ).select(*history.columns)
-    return kept.unionByName(_open(changed_or_new.drop("_close"), key, check_cols, ts))
+        return _open(source.select(key, *check_cols), key, check_cols, ts)
+    opened = _open(source.select(key, *check_cols), key, check_cols, ts).select(*history.columns)
+    # A version meets the source row that may close it; both sides' other rows stay alone.
+    meets = (F.col(f"h.{key}") == F.col(f"s.{key}")) & F.col("h.valid_to").isNull()
+    held, sent = F.col(f"h.{key}").isNotNull(), F.col(f"s.{key}").isNotNull()
+    renewed = sent & ~(held & _null_safe_equal(check_cols, "s", "h"))
+    closed = F.struct(*[F.when(renewed, ts).otherwise(F.col("h.valid_to")).alias(c) if c == "valid_to" else F.col(f"h.{c}").alias(c) for c in history.columns])
+    new = F.struct(*[F.col(f"s.{c}").alias(c) for c in history.columns])
+    rows = F.filter(F.array(F.when(held, closed), F.when(renewed, new)), lambda row: row.isNotNull())
+    return history.alias("h").join(opened.alias("s"), meets, "full").select(F.inline(rows))
 
 
 def _open(rows: DataFrame, key: str, check_cols: Sequence[str], ts: Column) -> DataFrame:

@@ -149,3 +149,12 @@ def test_streamed_loads_equal_runs(spark, tmp_path):
     folder = land(spark, tmp_path / "feed", made_up_loads(9, 7))
     streamed = feed_stream.stream_fct_upsert(spark, folder, str(tmp_path / "stream"))
     assert rows_of_spark(streamed) == rows_of_spark(loads.incremental_fct_incidents(spark, folder))
+
+
+def test_runs_of_pending_loads_look_nothing_up_again(spark, tmp_path, monkeypatch):
+    feed = [(load, True, [(f"s{load}-{i}", f"n{load}-{i}", START + load * WEEK - dt.timedelta(hours=i), "theft", "a", "east") for i in range(5)]) for load in range(1, 5)]
+    calls, mark, ambiguous = [], runs.inc.high_water_mark, runs.scd.ambiguous_keys
+    monkeypatch.setattr(runs.inc, "high_water_mark", lambda *given, **named: calls.append("mark") or mark(*given, **named))
+    monkeypatch.setattr(runs.scd, "ambiguous_keys", lambda *given: calls.append("keys") or ambiguous(*given))
+    log = runs.weekly_warehouse_runs(spark, land(spark, tmp_path, feed)).collect()
+    assert sorted(map(tuple, log)) == re_enacted(feed)[0] and not calls
