@@ -158,3 +158,14 @@ def test_runs_of_pending_loads_look_nothing_up_again(spark, tmp_path, monkeypatc
     monkeypatch.setattr(runs.scd, "ambiguous_keys", lambda *given: calls.append("keys") or ambiguous(*given))
     log = runs.weekly_warehouse_runs(spark, land(spark, tmp_path, feed)).collect()
     assert sorted(map(tuple, log)) == re_enacted(feed)[0] and not calls
+
+
+@pytest.mark.parametrize("job", [
+    lambda *given: loads.full_refresh_fact(*given, refresh_from=3),
+])
+def test_jobs_on_the_fact_take_the_cutoff_from_the_run_before(spark, tmp_path, monkeypatch, job):
+    feed = [(load, True, [(f"s{load}-{i}", f"n{load}-{i}", START + load * WEEK - dt.timedelta(hours=i), "theft", "a", "east") for i in range(5)]) for load in range(1, 5)]
+    calls, mark = [], runs.inc.high_water_mark
+    monkeypatch.setattr(runs.inc, "high_water_mark", lambda *given, **named: calls.append("mark") or mark(*given, **named))
+    found = job(spark, land(spark, tmp_path, feed)).collect()
+    assert sorted((r.incident_id, str(r.offense_datetime)) for r in found) == re_enacted(feed)[1] and not calls
