@@ -163,6 +163,7 @@ def test_runs_of_pending_loads_look_nothing_up_again(spark, tmp_path, monkeypatc
 @pytest.mark.parametrize("job", [
     lambda *given: loads.full_refresh_fact(*given, refresh_from=3),
     lambda *given: loads.resume_after_failed_pull(*given, stop_at=3),
+    feed_stream.stream_fct_upsert,
 ])
 def test_jobs_on_the_fact_take_the_cutoff_from_the_run_before(spark, tmp_path, monkeypatch, job):
     feed = [(load, True, [(f"s{load}-{i}", f"n{load}-{i}", START + load * WEEK - dt.timedelta(hours=i), "theft", "a", "east") for i in range(5)]) for load in range(1, 5)]
