@@ -9,6 +9,8 @@ micro-batch that runs again after a restart applies nothing twice.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,7 +18,7 @@ from pyspark.sql import types as T
 from beatbook.functions.casts import parse_timestamp_text
 from beatbook.plans.marts import IncidentWarehouse
 from beatbook.plans.runs import LoadRuns
-from beatbook.session import scratch_path
+from beatbook.session import read_if_exists, scratch_path
 from beatbook.sources.feed import latest_versions, ok_feed
 from beatbook.sources.versioned_table import VersionedTable
 
@@ -85,9 +87,14 @@ def run_stream(stream: DataFrame, handler, checkpoint: str, query_name: str) ->
 
 
 def mark_loads(spark: SparkSession, pull_log: DataFrame, folder: str) -> None:
-    """Write one small marker file for each load that has none, in order, as the loader does when it is done."""
-    for row in pull_log.select("pull_id").orderBy("pull_id").collect():
-        spark.range(row["pull_id"], row["pull_id"] + 1, 1, 1).write.mode("ignore").parquet(f"{folder}/load-{row['pull_id']:08d}")
+    """Write a small marker file for each load that has none, oldest first, as the loader does when it is done.
+
+    One task writes all missing markers one after the other, so their times are in the loads' order.
+    """
+    loads, marked = pull_log.select(F.col("pull_id").cast("bigint").alias("id")), read_if_exists(spark, f"{folder}/*", spark.range(1).schema)
+    missing = loads if marked is None else loads.join(marked, "id", "left_anti")
+    if not missing.isEmpty():
+        missing.coalesce(1).sortWithinPartitions("id").write.option("maxRecordsPerFile", 1).parquet(f"{folder}/loads-{uuid.uuid4().hex[:8]}")
 
 
 class LoadRunsStreamHandler:

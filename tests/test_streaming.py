@@ -26,6 +26,18 @@ def test_daily_counts_follow_the_feed_through_a_restart(spark, sf0001, tmp_path)
     assert rows_of_spark(got) == counted(None)
 
 
+def test_loads_are_marked_together_and_in_order(spark, sf0001, tmp_path):
+    log, folder = IncidentWarehouse(spark, sf0001).pull_log, tmp_path / "markers"
+    spark.sparkContext.setJobGroup("marking", "markers of 40 loads, then of 10 more")
+    for upto in (40, 50, 50):
+        fs.mark_loads(spark, log.where(f"pull_id <= {upto}"), str(folder))
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("marking")
+    spark.sparkContext.setJobGroup("", "")
+    assert len(jobs) < 40
+    files = sorted(folder.glob("*/*.parquet"), key=lambda file: file.stat().st_mtime_ns)
+    assert [row["id"] for file in files for row in spark.read.parquet(str(file)).collect()] == list(range(1, 51))
+
+
 def test_fact_stream_takes_each_load_alone_and_resumes(spark, sf0001, tmp_path, monkeypatch):
     calls, run = [], runs.LoadRuns.run
     monkeypatch.setattr(runs.LoadRuns, "run", lambda job, **given: calls.append((given["upto_pull"], run(job, **given))) or calls[-1][1])
