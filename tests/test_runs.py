@@ -171,3 +171,13 @@ def test_jobs_on_the_fact_take_the_cutoff_from_the_run_before(spark, tmp_path, m
     monkeypatch.setattr(runs.inc, "high_water_mark", lambda *given, **named: calls.append("mark") or mark(*given, **named))
     found = job(spark, land(spark, tmp_path, feed)).collect()
     assert sorted((r.incident_id, str(r.offense_datetime)) for r in found) == re_enacted(feed)[1] and not calls
+
+
+def test_many_pending_loads_are_written_together(spark, tmp_path):
+    feed = made_up_loads(5, 12)
+    log, fact, _ = re_enacted(feed)
+    job = runs.LoadRuns(IncidentWarehouse(spark, land(spark, tmp_path, feed)), str(tmp_path / "fact"))
+    assert job.run() == 11
+    found = job.log().orderBy("number").collect()
+    assert [(r.pull_id, r.batch_rows) for r in found] == [r[:2] for r in log] and len({r.path for r in found}) == 3
+    assert sorted((r.incident_id or "", str(r.offense_datetime)) for r in job.current().collect()) == fact
