@@ -181,3 +181,15 @@ def test_many_pending_loads_are_written_together(spark, tmp_path):
     found = job.log().orderBy("number").collect()
     assert [(r.pull_id, r.batch_rows) for r in found] == [r[:2] for r in log] and len({r.path for r in found}) == 3
     assert sorted((r.incident_id or "", str(r.offense_datetime)) for r in job.current().collect()) == fact
+
+
+def test_a_restart_writes_the_loads_left_together(spark, tmp_path):
+    feed = made_up_loads(6, 12)
+    wh = IncidentWarehouse(spark, land(spark, tmp_path, feed))
+    with pytest.raises(runs.InterruptedRun):
+        runs.LoadRuns(wh, str(tmp_path / "fact")).run(stop_before_commit=6)
+    job = runs.LoadRuns(wh, str(tmp_path / "fact"))  # knows only what is logged
+    assert job.last_commit()[0] == 6 and job.run() == 6 and job.run() == 0
+    found = job.log().orderBy("number").collect()
+    assert [r.pull_id for r in found] == [r[0] for r in re_enacted(feed)[0]] and len({r.path for r in found}) == 4
+    assert sorted((r.incident_id or "", str(r.offense_datetime)) for r in job.current().collect()) == re_enacted(feed)[1]
