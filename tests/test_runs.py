@@ -10,6 +10,7 @@ import pytest
 
 from beatbook.plans import loads, runs
 from beatbook.plans.marts import IncidentWarehouse
+from beatbook.sources import feed as landed_feed
 from beatbook.sources.feed import STATE_COLUMNS
 from beatbook.streaming import feed_stream
 from brute import first_loads, sequential_fact
@@ -193,3 +194,11 @@ def test_a_restart_writes_the_loads_left_together(spark, tmp_path):
     found = job.log().orderBy("number").collect()
     assert [r.pull_id for r in found] == [r[0] for r in re_enacted(feed)[0]] and len({r.path for r in found}) == 4
     assert sorted((r.incident_id or "", str(r.offense_datetime)) for r in job.current().collect()) == re_enacted(feed)[1]
+
+
+def test_the_source_state_of_more_rows_takes_more_tasks(spark, tmp_path, monkeypatch):
+    wh = IncidentWarehouse(spark, land(spark, tmp_path, made_up_loads(7, 5)))
+    want = rows_of_spark(wh.state())
+    monkeypatch.setattr(landed_feed, "TASK_ROWS", 1)
+    state = wh.state()
+    assert state.rdd.getNumPartitions() == wh.feed.count() and rows_of_spark(state) == want
